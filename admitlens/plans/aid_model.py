@@ -345,3 +345,19 @@ UNION ALL SELECT 'No', 'Yes', fp::BIGINT FROM f
 UNION ALL SELECT 'Yes', 'No', fn::BIGINT FROM f
 UNION ALL SELECT 'Yes', 'Yes', tp::BIGINT FROM f"""
 )
+
+COHORT_FEATURE_TABLE_SQL = (
+    "WITH " + DECODED_CTE + """,
+ri AS (SELECT "Region" AS label, row_number() OVER (ORDER BY count(*) DESC, "Region") - 1 AS idx FROM cohorts GROUP BY 1),
+ai AS (SELECT "Area_Type" AS label, row_number() OVER (ORDER BY count(*) DESC, "Area_Type") - 1 AS idx
+       FROM cohorts GROUP BY 1),
+f AS (SELECT c.*, CAST(ri.idx AS DOUBLE) AS region_index, CAST(ai.idx AS DOUBLE) AS area_index,
+             CAST(CASE c."Emergency_Risk" WHEN 'Low' THEN 1 WHEN 'Moderate' THEN 2 WHEN 'High' THEN 3 ELSE 4 END
+                  AS INTEGER) AS risk
+      FROM cohorts c JOIN ri ON c."Region" = ri.label JOIN ai ON c."Area_Type" = ai.label)
+SELECT "Region", "Area_Type", "Emergency_Risk", "Aid_Eligible", CAST("Total_Patients" AS DOUBLE) AS "Total_Patients",
+       CAST(CASE WHEN "Aid_Eligible" = 'Yes' THEN 1 ELSE 0 END AS INTEGER) AS label, risk AS "Risk_Score",
+       region_index AS "RegionIndex", area_index AS "AreaIndex",
+       [region_index, area_index, CAST(risk AS DOUBLE), CAST("Total_Patients" AS DOUBLE)] AS features
+FROM f"""
+)

@@ -128,7 +128,7 @@ def point_performance_report_job(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- reference SQL (DuckDB) ------------------------------------------------------------
 
-_FIRST = """
+FIRST_RECEIPTS_CTE = """
 d AS (SELECT * FROM telemetry QUALIFY row_number() OVER (
         PARTITION BY series_id, seq ORDER BY received_at, ts, cpu_percent NULLS FIRST, system_memory_percent NULLS FIRST,
         process_rss_bytes NULLS FIRST, disk_read_bytes NULLS FIRST, disk_write_bytes NULLS FIRST,
@@ -143,10 +143,10 @@ norm AS (
   FROM d JOIN st USING (series_id))
 """
 
-NORMALIZED_SAMPLES_SQL = "WITH " + _FIRST + "SELECT * FROM norm"
+NORMALIZED_SAMPLES_SQL = "WITH " + FIRST_RECEIPTS_CTE + "SELECT * FROM norm"
 
 RETAINED_LATEST_SAMPLES_SQL = (
-    "WITH " + _FIRST + "SELECT * FROM norm QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY seq DESC) <= 1000"
+    "WITH " + FIRST_RECEIPTS_CTE + "SELECT * FROM norm QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY seq DESC) <= 1000"
 )
 
 
@@ -159,7 +159,7 @@ def _delta(col: str, scope: str = "TRUE") -> str:
 
 
 GAUGE_SUMMARY_SQL = (
-    "WITH " + _FIRST + """
+    "WITH " + FIRST_RECEIPTS_CTE + """
 SELECT series_id, (epoch_us(arg_max(ts, seq)) - epoch_us(min(ts))) / 1e6 AS duration_seconds,
        coalesce(max(cpu_percent), 0) AS cpu_max_percent, coalesce(avg(cpu_percent), 0) AS cpu_avg_percent,
        coalesce(max(system_memory_percent), 0) AS system_memory_max_percent,
@@ -170,14 +170,14 @@ FROM d GROUP BY 1"""
 )
 
 COUNTER_DELTAS_SQL = (
-    "WITH " + _FIRST + f"""
+    "WITH " + FIRST_RECEIPTS_CTE + f"""
 SELECT series_id, {_delta('disk_read_bytes')} AS total_read_mb, {_delta('disk_write_bytes')} AS total_write_mb,
        {_delta('network_sent_bytes')} AS total_sent_mb, {_delta('network_recv_bytes')} AS total_recv_mb
 FROM d GROUP BY 1"""
 )
 
 PERFORMANCE_REPORT_SQL = (
-    "WITH " + _FIRST + """,
+    "WITH " + FIRST_RECEIPTS_CTE + """,
 r AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY seq DESC) <= 1000 AS kept FROM d)
 SELECT series_id, (epoch_us(arg_max(ts, seq)) - epoch_us(min(ts))) / 1e6 AS duration_seconds,
        coalesce(max(cpu_percent) FILTER (WHERE kept), 0) AS cpu_max_percent,
@@ -189,7 +189,7 @@ FROM r GROUP BY 1"""
 )
 
 METRIC_SERIES_SQL = (
-    "WITH " + _FIRST + """
+    "WITH " + FIRST_RECEIPTS_CTE + """
 SELECT series_id, seq, elapsed_s, metric, value FROM (
   UNPIVOT norm ON cpu_percent, system_memory_percent, process_memory_mb, disk_read_mb, disk_write_mb,
                   network_sent_mb, network_recv_mb INTO NAME metric VALUE value)
@@ -197,7 +197,7 @@ WHERE value IS NOT NULL"""
 )
 
 CPU_HISTOGRAM_SQL = (
-    "WITH " + _FIRST + """,
+    "WITH " + FIRST_RECEIPTS_CTE + """,
 v AS (SELECT series_id, cpu_percent AS x FROM d WHERE cpu_percent IS NOT NULL),
 b AS (SELECT series_id, min(x) AS lo, max(x) AS hi FROM v GROUP BY 1),
 j AS (SELECT series_id, x, lo, hi,
@@ -209,7 +209,7 @@ FROM j GROUP BY series_id, bin, lo, hi"""
 )
 
 MINMAX_INTENSITY_SQL = (
-    "WITH " + _FIRST + """,
+    "WITH " + FIRST_RECEIPTS_CTE + """,
 g AS (SELECT series_id, seq, cpu_percent AS cpu, system_memory_percent AS sm, process_rss_bytes / 1048576.0 AS pm FROM d),
 b AS (SELECT series_id, min(cpu) AS c0, max(cpu) AS c1, min(sm) AS s0, max(sm) AS s1, min(pm) AS p0, max(pm) AS p1
       FROM g GROUP BY 1)
@@ -219,7 +219,7 @@ FROM g JOIN b USING (series_id)"""
 )
 
 BOX_STATS_SQL = (
-    "WITH " + _FIRST + """,
+    "WITH " + FIRST_RECEIPTS_CTE + """,
 v AS (SELECT series_id, metric, value FROM (UNPIVOT d ON cpu_percent, system_memory_percent INTO NAME metric VALUE value)
       WHERE value IS NOT NULL),
 q AS (SELECT series_id, metric, min(value) AS minimum, quantile_cont(value, 0.25) AS q1,
@@ -276,3 +276,4 @@ SELECT series_id, arg_max(elapsed_s, seq) AS duration_seconds, coalesce(max(cpu_
        {_point_delta('network_sent_mb')} AS total_sent_mb, {_point_delta('network_recv_mb')} AS total_recv_mb
 FROM r GROUP BY 1"""
 )
+

@@ -89,7 +89,7 @@ def test_approx_quartiles_are_values_within_rank_bound(spark, sf):
     folder = sf_dir(sf)
     approx = {(r.series_id, r.metric): r for r in t.approx_box_stats_job(spark, folder).collect()}
     values = duck(
-        "WITH " + t._FIRST + " SELECT series_id, metric, list(value ORDER BY value) FROM "
+        "WITH " + t.FIRST_RECEIPTS_CTE + " SELECT series_id, metric, list(value ORDER BY value) FROM "
         "(UNPIVOT d ON cpu_percent, system_memory_percent INTO NAME metric VALUE value) WHERE value IS NOT NULL GROUP BY ALL",
         folder,
     )
