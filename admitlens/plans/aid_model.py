@@ -48,6 +48,10 @@ MODEL_SEED = 42
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.8
 MIN_BINS = 32
+# Training tables hold one row per cohort or per feature combination, so they
+# are small by construction; one partition spares the forest's per-level jobs
+# hundreds of empty tasks.
+TRAINING_PARTITIONS = 1
 
 CATEGORY_COLUMNS = ("Region", "Area_Type")
 INDEX_COLUMNS = ("RegionIndex", "AreaIndex")
@@ -160,7 +164,7 @@ def train_cohort_model(cohorts_with_split: DataFrame) -> AidModel:
     """Index labels over all decided cohorts, then fit the forest on the training cohorts."""
     inputs = model_inputs(cohorts_with_split)
     features = fit_features(inputs, FEATURE_COLUMNS)
-    train = features.transform(inputs.where(F.col("is_train")))
+    train = features.transform(inputs.where(F.col("is_train"))).coalesce(TRAINING_PARTITIONS)
     return AidModel(features, forest(_max_bins(features)).fit(train))
 
 
@@ -225,6 +229,7 @@ def predict_admissions(admissions: DataFrame) -> DataFrame:
         features.transform(rows.where(F.col("is_train")))
         .groupBy("features", "label")
         .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .coalesce(TRAINING_PARTITIONS)
     )
     model = AidModel(features, forest(_max_bins(features), weight_col="weight", bootstrap=False).fit(weighted))
     return model.predict(rows.where(~F.col("is_train"))).select("admission_id", "Aid_Eligible", "Predicted_Aid")
