@@ -83,9 +83,12 @@ def megabytes(byte_col: Column) -> Column:
     return byte_col / BYTES_PER_MB
 
 
-def normalize(samples: DataFrame) -> DataFrame:
-    """First receipts with ``elapsed_s`` since the host's first sample and sizes in MB."""
-    deduped = first_receipts(samples)
+def normalize(samples: DataFrame, deduped: DataFrame | None = None) -> DataFrame:
+    """First receipts with ``elapsed_s`` since the host's first sample and sizes in MB.
+
+    ``deduped`` may pass in already computed first receipts of ``samples``.
+    """
+    deduped = first_receipts(samples) if deduped is None else deduped
     with_start = attach(deduped, series_start(samples), ["series_id"])
     return with_start.select(
         "series_id",
@@ -144,13 +147,14 @@ def gauge_summary(deduped: DataFrame) -> DataFrame:
     )
 
 
-def performance_report(samples: DataFrame, n: int = RETAINED_SAMPLES) -> DataFrame:
+def performance_report(samples: DataFrame, n: int = RETAINED_SAMPLES, deduped: DataFrame | None = None) -> DataFrame:
     """The monitor's report per host.
 
     Duration spans all samples; every other figure uses the newest ``n``.
-    Both halves are per-host aggregates joined on the host.
+    Both halves are per-host aggregates joined on the host.  ``deduped`` may
+    pass in already computed first receipts of ``samples``.
     """
-    deduped = first_receipts(samples)
+    deduped = first_receipts(samples) if deduped is None else deduped
     duration = samples.groupBy("series_id").agg(
         seconds_between(F.min("ts"), F.max_by("ts", "seq")).alias("duration_seconds")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from admitlens.operators import points as pt
 from admitlens.operators import samples as s
+from admitlens.operators.lookup import materialize
 from admitlens.sources.tables import read_table
 
 DASHBOARD_COLUMNS = "series_id string, panel string, item string, position bigint, x double, x_end double, y double, text string"
@@ -23,8 +24,9 @@ def dashboard_data(samples: DataFrame) -> DataFrame:
     ``box`` (box-plot figures per metric), ``intensity`` (scaled gauges per
     sample) and ``kpi`` (the printed report table).
     """
-    deduped = s.first_receipts(samples)
-    normalized = s.normalize(samples)
+    # One de-duplication pass, written out and shared by every panel.
+    deduped = materialize(s.first_receipts(samples), "dashboard_samples")
+    normalized = s.normalize(deduped, deduped)
     none_d = F.lit(None).cast("double")
     none_s = F.lit(None).cast("string")
     line = s.metric_series(normalized).select(
@@ -52,7 +54,7 @@ def dashboard_data(samples: DataFrame) -> DataFrame:
         .where(F.col("y").isNotNull())
         .select("series_id", F.lit("intensity"), "item", "seq", none_d, none_d, "y", none_s)
     )
-    kpi = s.kpi_table(s.performance_report(samples)).select(
+    kpi = s.kpi_table(s.performance_report(deduped, deduped=deduped)).select(
         "series_id", F.lit("kpi"), "Metric", F.col("position").cast("bigint"), none_d, none_d, none_d, "Value"
     )
     names = [f.split()[0] for f in DASHBOARD_COLUMNS.split(", ")]
