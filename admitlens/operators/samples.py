@@ -133,17 +133,26 @@ def _mean_or_zero(c: Column) -> Column:
     return F.coalesce(F.avg(c), F.lit(0.0))
 
 
-def gauge_summary(deduped: DataFrame) -> DataFrame:
-    """Per host: duration, and maximum and mean of CPU, system memory and process memory."""
+def default_gauges() -> list[tuple[Column, str, str]]:
+    """CPU, system memory and process memory: (value, maximum name, mean name)."""
     memory_mb = megabytes(F.col("process_rss_bytes"))
+    return [
+        (F.col("cpu_percent"), "cpu_max_percent", "cpu_avg_percent"),
+        (F.col("system_memory_percent"), "system_memory_max_percent", "system_memory_avg_percent"),
+        (memory_mb, "process_memory_max_mb", "process_memory_avg_mb"),
+    ]
+
+
+def gauge_summary(deduped: DataFrame, gauges: list[tuple[Column, str, str]] | None = None) -> DataFrame:
+    """Per host: duration, and the maximum and mean of each gauge (0 when it has no value).
+
+    Any gauge column can be summarized, such as a recorded temperature.
+    """
+    stats = []
+    for value, max_name, mean_name in gauges or default_gauges():
+        stats += [_max_or_zero(value).alias(max_name), _mean_or_zero(value).alias(mean_name)]
     return deduped.groupBy("series_id").agg(
-        seconds_between(F.min("ts"), F.max_by("ts", "seq")).alias("duration_seconds"),
-        _max_or_zero(F.col("cpu_percent")).alias("cpu_max_percent"),
-        _mean_or_zero(F.col("cpu_percent")).alias("cpu_avg_percent"),
-        _max_or_zero(F.col("system_memory_percent")).alias("system_memory_max_percent"),
-        _mean_or_zero(F.col("system_memory_percent")).alias("system_memory_avg_percent"),
-        _max_or_zero(memory_mb).alias("process_memory_max_mb"),
-        _mean_or_zero(memory_mb).alias("process_memory_avg_mb"),
+        seconds_between(F.min("ts"), F.max_by("ts", "seq")).alias("duration_seconds"), *stats
     )
 
 
@@ -186,15 +195,17 @@ def metric_series(normalized: DataFrame, metrics: tuple[str, ...] = SERIES_METRI
     return long.where(F.col("value").isNotNull())
 
 
-def cpu_histogram(deduped: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Per host, CPU load in ``bins`` equal-width bins from its minimum to its maximum.
+def histogram(deduped: DataFrame, column: str = "cpu_percent", bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Per host, ``column`` in ``bins`` equal-width bins from its minimum to its maximum.
 
-    Values are first counted per distinct value (a partial aggregate), so
-    bounds and bins are computed over distinct values, not over samples.
+    A value goes to bin ``floor((x - lo) / width) + 1``, the maximum to the last
+    bin, and a constant series entirely to bin 1.  Values are first counted per
+    distinct value (a partial aggregate), so bounds and bins are computed over
+    distinct values, not over samples.
     """
     values = (
-        deduped.where(F.col("cpu_percent").isNotNull())
-        .groupBy("series_id", F.col("cpu_percent").alias("x"))
+        deduped.where(F.col(column).isNotNull())
+        .groupBy("series_id", F.col(column).alias("x"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     bounds = values.groupBy("series_id").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
@@ -211,13 +222,27 @@ def cpu_histogram(deduped: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     )
 
 
-def minmax_intensity(deduped: DataFrame) -> DataFrame:
-    """Per sample, CPU, system memory and process memory scaled to [0, 1) within the host."""
-    gauges = {
+def cpu_histogram(deduped: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Per host, the distribution of CPU load in ``bins`` equal-width bins."""
+    return histogram(deduped, "cpu_percent", bins)
+
+
+def default_intensity_gauges() -> dict[str, Column]:
+    """CPU, system memory and process memory (MB): the resource heat map's rows."""
+    return {
         "cpu": F.col("cpu_percent"),
         "system_memory": F.col("system_memory_percent"),
         "process_memory": megabytes(F.col("process_rss_bytes")),
     }
+
+
+def minmax_intensity(deduped: DataFrame, gauges: dict[str, Column] | None = None) -> DataFrame:
+    """Per sample, each gauge scaled to [0, 1) within the host: ``<name>_intensity``.
+
+    ``(x - min) / (max - min + 1e-9)`` with min and max over the host's non-NULL
+    values; a constant series gives 0 and a NULL value stays NULL.
+    """
+    gauges = gauges or default_intensity_gauges()
     rows = deduped.select("series_id", "seq", *[c.alias(name) for name, c in gauges.items()])
     bounds = rows.groupBy("series_id").agg(
         *[agg(name).alias(f"_{fn}_{name}") for name in gauges for fn, agg in (("min", F.min), ("max", F.max))]
