@@ -235,6 +235,23 @@ def predict_admissions(admissions: DataFrame) -> DataFrame:
     return model.predict(rows.where(~F.col("is_train"))).select("admission_id", "Aid_Eligible", "Predicted_Aid")
 
 
+def train_test_split(
+    df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = SPLIT_SEED, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split into training and test rows.
+
+    With ``key`` (a text column) the side of a row depends only on its key and
+    the seed, whatever the partitioning; without it Spark's ``randomSplit`` is
+    used, which depends on how the rows are partitioned.
+    """
+    share = weights[0] / (weights[0] + weights[1])
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
+    in_train = key_uniform(F.col(key), seed) < share
+    return df.where(in_train), df.where(~in_train)
+
+
 def forest_summary(model: RandomForestClassificationModel) -> list[tuple]:
     """One tuple per tree: index, weight, depth and node count."""
     return [
@@ -250,10 +267,12 @@ def _count_file_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region and area type labels of the decided cohorts numbered by frequency."""
     return category_index(_count_file_cohorts(spark, data_dir))
 
 
 def cohort_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features and label per decided cohort of the count files."""
     return feature_table(_count_file_cohorts(spark, data_dir))
 
 
@@ -262,14 +281,17 @@ def _noisy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binary_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of the stand-in predictions, Yes positive."""
     return ev.binary_metrics(_noisy(spark, data_dir), "Aid_Eligible", "Predicted_Aid")
 
 
 def classification_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of the stand-in predictions, with averages."""
     return ev.classification_report(_noisy(spark, data_dir), "Aid_Eligible", "Predicted_Aid")
 
 
 def confusion_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two by two counts of true against stand-in predicted eligibility."""
     return ev.confusion_matrix(_noisy(spark, data_dir), "Aid_Eligible", "Predicted_Aid")
 
 
@@ -281,10 +303,12 @@ def train_aid_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_cohort_aid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out decided cohorts scored by the forest trained on the training cohorts."""
     return evaluate_cohort_model(_count_file_cohorts(spark, data_dir)).predictions
 
 
 def aid_model_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split sizes and held-out metrics of the cohort eligibility forest."""
     return evaluate_cohort_model(_count_file_cohorts(spark, data_dir)).metrics
 
 
@@ -296,6 +320,7 @@ def admission_cohort_aid_model_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def admission_aid_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out decided admissions scored by a forest trained on the training admissions."""
     return predict_admissions(load_admissions(spark, data_dir))
 
 

@@ -61,14 +61,17 @@ def export_cohort_counts(admissions: DataFrame, path: str) -> DataFrame:
 
 
 def cohort_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per region, area type, emergency risk and aid eligibility."""
     return cohort_counts(load_admissions(spark, data_dir))
 
 
 def cohort_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest decided cohorts with rank and cumulative share of the ten."""
     return cohort_report(load_admissions(spark, data_dir))
 
 
 def cohort_count_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the admissions' cohort counts as KEY<TAB>COUNT files and return the lines read back."""
     return export_cohort_counts(load_admissions(spark, data_dir), fresh_dir(spark, "cohort_count_export"))
 
 

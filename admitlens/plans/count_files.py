@@ -177,42 +177,51 @@ def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_cohort_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total per key over every count file; a malformed line fails the job."""
     return merge_counts(_count_lines(spark, data_dir))
 
 
 def decoded_cohort_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable count line unpacked into the four cohort fields and its count."""
     return decode_counts(_count_lines(spark, data_dir)).select(
         "file_name", "line_no", "CompositeKey", *COHORT_FIELDS, "Total_Patients"
     )
 
 
 def count_file_cohort_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest decided cohorts summed over every count file, with cumulative share."""
     return cohort_ranking(decode_counts(_count_lines(spark, data_dir)))
 
 
 def top_region_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients per region within the top ten cohorts of the count files."""
     return region_totals(cohort_ranking(decode_counts(_count_lines(spark, data_dir))))
 
 
 def noisy_aid_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decided cohorts with a stand-in prediction that flips about one label in ten, by key."""
     cohorts = decided_cohort_totals(decode_counts(_count_lines(spark, data_dir)))
     return noisy_predictions(cohorts).select("CompositeKey", *COHORT_FIELDS, "Total_Patients", "Predicted_Aid")
 
 
 def keyed_train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decided cohorts of the count files with a repeatable, key-based train flag (about 80/20)."""
     cohorts = decided_cohort_totals(decode_counts(_count_lines(spark, data_dir)))
     return keyed_split(cohorts).select("CompositeKey", *COHORT_FIELDS, "Total_Patients", "is_train")
 
 
 def cohort_prediction_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten cohorts with rank, cumulative share and their stand-in prediction."""
     return prediction_table(decode_counts(_count_lines(spark, data_dir)))
 
 
 def raw_record_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four cohort fields of every data record of the raw export lines."""
     return record_fields(_export_lines(spark, data_dir))
 
 
 def raw_cohort_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count raw export records per packed cohort key, write count files, return them read back."""
     return count_job(_export_lines(spark, data_dir), fresh_dir(spark, "raw_cohort_counts"))
 
 

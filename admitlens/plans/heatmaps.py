@@ -69,22 +69,27 @@ def heatmaps(admissions: DataFrame) -> DataFrame:
 
 
 def region_area_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region by area type heat map, every label pair, empty cells 0, NULL labels kept."""
     return matrix(load_admissions(spark, data_dir), "region_area_matrix")
 
 
 def condition_region_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition by region heat map, every label pair, empty cells 0, NULL labels left out."""
     return matrix(load_admissions(spark, data_dir), "condition_region_matrix")
 
 
 def month_year_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission month by year heat map, every label pair, empty cells 0, NULL labels kept."""
     return matrix(load_admissions(spark, data_dir), "month_year_matrix")
 
 
 def risk_region_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emergency risk by region heat map, every label pair, empty cells 0, NULL labels left out."""
     return matrix(load_admissions(spark, data_dir), "risk_region_matrix")
 
 
 def admission_heatmaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four heat maps in one table from a single scan, labels as text."""
     return heatmaps(load_admissions(spark, data_dir))
 
 

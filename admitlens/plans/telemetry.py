@@ -73,58 +73,72 @@ def _telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalized_samples_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First receipts of every sample with seconds since the host began and sizes in MB."""
     return s.normalize(_telemetry(spark, data_dir))
 
 
 def retained_latest_samples_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 1,000 normalized samples of every host."""
     return s.retain_latest(s.normalize(_telemetry(spark, data_dir)))
 
 
 def gauge_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: duration and the maximum and mean of CPU, system memory and process memory."""
     return s.gauge_summary(s.first_receipts(_telemetry(spark, data_dir)))
 
 
 def counter_deltas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: MB read, written, sent and received over the run (last minus first)."""
     return s.counter_deltas(s.first_receipts(_telemetry(spark, data_dir)))
 
 
 def performance_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's per-host report: duration, CPU, peak memory, disk and network totals."""
     return s.performance_report(_telemetry(spark, data_dir))
 
 
 def metric_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form series of every resource metric of every host, for the line charts."""
     return s.metric_series(s.normalize(_telemetry(spark, data_dir)))
 
 
 def cpu_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, CPU load in 20 equal-width bins."""
     return s.cpu_histogram(s.first_receipts(_telemetry(spark, data_dir)))
 
 
 def minmax_intensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sample, CPU, system memory and process memory scaled to [0, 1) within the host."""
     return s.minmax_intensity(s.first_receipts(_telemetry(spark, data_dir)))
 
 
 def box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact box-plot figures of CPU and system memory per host."""
     return s.box_stats(s.first_receipts(_telemetry(spark, data_dir)))
 
 
 def approx_box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of CPU and system memory per host, in bounded memory."""
     return s.approx_box_stats(s.first_receipts(_telemetry(spark, data_dir)))
 
 
 def kpi_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's metric and value table per host, as printed."""
     return s.kpi_table(s.performance_report(_telemetry(spark, data_dir)))
 
 
 def performance_dashboard_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel of the monitoring dashboard as one long table per host."""
     return dashboard_data(_telemetry(spark, data_dir))
 
 
 def aligned_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-metric points aligned into one wide row per sample by sample number."""
     return pt.aligned_metrics(read_table(spark, data_dir, "sample_points"))
 
 
 def point_performance_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The performance report per run from long-form metric points."""
     return pt.point_report(pt.aligned_metrics(read_table(spark, data_dir, "sample_points")))
 
 

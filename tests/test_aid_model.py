@@ -108,3 +108,12 @@ def test_admission_model_beats_majority(spark):
     assert accuracy >= _majority_floor([r[0] for r in train], [r.Aid_Eligible for r in rows])
     again = sorted(tuple(r) for r in m.admission_aid_model_job(spark, folder).collect())
     assert again == sorted(tuple(r) for r in rows)
+
+
+def test_keyed_split_ignores_partitioning(spark):
+    df = spark.createDataFrame([(f"k{i}",) for i in range(400)], "k string")
+    a_train, a_test = m.train_test_split(df.repartition(1), key="k")
+    b_train, b_test = m.train_test_split(df.repartition(7), key="k")
+    assert sorted(r.k for r in a_train.collect()) == sorted(r.k for r in b_train.collect())
+    assert a_train.count() + a_test.count() == 400
+    assert 250 < a_train.count() < 370
