@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from admitlens.functions.formatting import fixed_decimals
 from admitlens.operators.lookup import attach
+from admitlens.operators.quantiles import exact_quantiles
 
 BYTES_PER_MB = 1048576.0
 RETAINED_SAMPLES = 1000
@@ -269,30 +270,21 @@ def _metric_values(deduped: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
 def box_stats(deduped: DataFrame, metrics: tuple[str, ...] = BOX_METRICS) -> DataFrame:
     """Exact box-plot figures per host and metric.
 
-    Quartiles interpolate at position p(n - 1).  Values are first counted per
-    distinct value, and the quartiles are taken over those counts (``percentile``
-    with a frequency), so the work is bounded by distinct values per host.
+    Quartiles interpolate at position p(n - 1) and are computed without
+    gathering a host's values in one task (see :mod:`admitlens.operators.quantiles`).
+    Whiskers and outliers are partial aggregates over per-value counts with
+    the host's quartiles attached.
     """
-    counts = (
-        _metric_values(deduped, metrics)
-        .groupBy("series_id", "metric", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    quartiles = counts.groupBy("series_id", "metric").agg(
-        F.min("value").alias("minimum"),
-        F.percentile(F.col("value"), [0.25, 0.5, 0.75], F.col("n")).alias("_q"),
-        F.max("value").alias("maximum"),
-    ).select(
-        "series_id", "metric", "minimum",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-        "maximum",
-    )
+    keys = ["series_id", "metric"]
+    values = _metric_values(deduped, metrics)
+    quartiles = exact_quantiles(values, keys, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    counts = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
     iqr = F.col("q3") - F.col("q1")
     low_limit = F.col("q1") - WHISKER_IQR * iqr
     high_limit = F.col("q3") + WHISKER_IQR * iqr
     v = F.col("value")
-    joined = attach(counts, quartiles, ["series_id", "metric"])
-    return joined.groupBy("series_id", "metric", "minimum", "q1", "median", "q3", "maximum").agg(
+    joined = attach(counts, quartiles.select(*keys, "minimum", "q1", "median", "q3", "maximum"), keys)
+    return joined.groupBy(*keys, "minimum", "q1", "median", "q3", "maximum").agg(
         F.min(F.when(v >= low_limit, v)).alias("lower_whisker"),
         F.max(F.when(v <= high_limit, v)).alias("upper_whisker"),
         F.coalesce(F.sum(F.when((v < low_limit) | (v > high_limit), F.col("n"))), F.lit(0)).cast("bigint").alias("outliers"),
