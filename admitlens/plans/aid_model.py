@@ -31,6 +31,7 @@ from admitlens.functions.hashing import key_uniform
 from admitlens.functions.keys import pack_key
 from admitlens.functions.labels import aid_label, is_decided, risk_score
 from admitlens.operators import evaluation as ev
+from admitlens.operators.lookup import materialize
 from admitlens.plans.cohorts import COHORT_FIELDS, cohort_counts
 from admitlens.plans.count_files import (
     DECODED_CTE,
@@ -184,7 +185,8 @@ def evaluate_cohort_model(cohorts: DataFrame) -> ModelReport:
 
     Split sizes and the held-out confusion counts come from one aggregate.
     """
-    split = keyed_split(cohorts, TRAIN_SHARE, SPLIT_SEED).cache()
+    # Written once: the forest makes many passes, and the split must not be recomputed.
+    split = materialize(keyed_split(cohorts, TRAIN_SHARE, SPLIT_SEED), "cohort_split")
     model = train_cohort_model(split)
     scored = model.predict(model_inputs(split))
     held_out = ~F.col("is_train")
