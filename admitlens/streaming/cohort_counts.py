@@ -2,10 +2,10 @@
 
 New export files land in a folder as Parquet files of ``(file_name, line_no,
 line)`` rows, each file whole.  Every micro-batch counts its records per packed
-cohort key (the rules of the batch count job) and writes those partial counts
-as one batch of the count table; the current count per key is the sum over all
-committed batches.  Counting is stateless, so the job scales with the batch,
-not with the history.
+cohort key (the rules of the batch count job) and adds those partial counts to
+the previous snapshot of the count table, writing the new snapshot.  Counting
+is stateless, so the work per batch grows with the batch and the number of
+keys, not with the history.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from admitlens.plans.count_files import raw_cohort_counts
-from admitlens.streaming.batch_tables import read_batches, write_batch
+from admitlens.streaming.batch_tables import read_current, write_snapshot
 
 EXPORT_LINE_SCHEMA = "file_name string, line_no bigint, line string"
 PARTIAL_SCHEMA = "CompositeKey string, Total_Patients bigint"
@@ -41,14 +41,19 @@ def start(
     lines = reader.parquet(landing_dir)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(raw_cohort_counts(batch), table_dir, batch_id)
+        write_snapshot(raw_cohort_counts(batch), table_dir, batch_id, PARTIAL_SCHEMA, add_counts)
 
     writer = lines.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def add_counts(previous: DataFrame | None, partial: DataFrame) -> DataFrame:
+    """The previous totals plus a batch's partial counts, per key."""
+    both = partial if previous is None else previous.unionByName(partial)
+    return both.groupBy("CompositeKey").agg(F.sum("Total_Patients").cast("bigint").alias("Total_Patients"))
+
+
 def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The count table as it stands: ``(CompositeKey, Total_Patients)`` summed over batches."""
-    partials = read_batches(spark, table_dir, PARTIAL_SCHEMA)
-    return partials.groupBy("CompositeKey").agg(F.sum("Total_Patients").cast("bigint").alias("Total_Patients"))
+    """The count table as it stands: ``(CompositeKey, Total_Patients)``."""
+    return read_current(spark, table_dir, PARTIAL_SCHEMA)

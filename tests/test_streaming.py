@@ -94,12 +94,12 @@ def test_incremental_counts_equal_batch_counts_across_restarts(spark, scratch):
 
 
 def test_only_one_attempt_per_batch_is_read(spark, scratch):
-    from admitlens.streaming.batch_tables import read_batches, write_batch
+    from admitlens.streaming.batch_tables import committed_attempts, write_snapshot
 
     table = os.path.join(scratch, "table")
     df = spark.createDataFrame([("k", 2)], cc.PARTIAL_SCHEMA)
-    write_batch(df, table, 0)
-    write_batch(df, table, 0)  # a replayed attempt of the same batch
-    write_batch(df, table, 1)
+    write_snapshot(df, table, 0, cc.PARTIAL_SCHEMA, cc.add_counts)
+    write_snapshot(df, table, 0, cc.PARTIAL_SCHEMA, cc.add_counts)  # a replayed attempt of the same batch
+    write_snapshot(df, table, 1, cc.PARTIAL_SCHEMA, cc.add_counts)
     assert sorted(tuple(r) for r in cc.current_counts(spark, table).collect()) == [("k", 4)]
-    assert read_batches(spark, table, cc.PARTIAL_SCHEMA).count() == 2
+    assert sorted(committed_attempts(spark, table)) == [0, 1]
