@@ -27,8 +27,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: list[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Inner-join ``per_key`` (one row per key) onto ``rows`` by ``keys``."""
-    table = materialize(per_key, "lookup")
+def join_written(rows: DataFrame, table: DataFrame, keys: list[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Inner-join a written per-key table onto ``rows``, broadcast only below the row bound.
+
+    The count reads the written files' metadata, so it is exact and cheap.
+    """
     side = F.broadcast(table) if table.count() <= max_broadcast_rows else table
     return rows.join(side, keys)
+
+
+def attach(rows: DataFrame, per_key: DataFrame, keys: list[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Inner-join ``per_key`` (one row per key) onto ``rows`` by ``keys``, writing it out first."""
+    return join_written(rows, materialize(per_key, "lookup"), keys, max_broadcast_rows)

@@ -21,11 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from admitlens.operators.lookup import attach, materialize
+from admitlens.operators.lookup import join_written, materialize
 
 DEFAULT_ACCURACY = 10000
 # Bracket half-width in units of the sketch's rank error.
-BRACKET_ERRORS = 2.0
+BRACKET_ERRORS = 8.0
 
 
 def _entries(probs: list[float], low: list[Column], high: list[Column]) -> Column:
@@ -74,11 +74,13 @@ def exact_quantiles(
     probs: list[float],
     names: list[str],
     accuracy: int = DEFAULT_ACCURACY,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles of the non-NULL ``value`` column per group of ``keys``.
 
     Output: ``keys``, ``n``, ``minimum``, ``maximum`` and one column per name in
-    ``names`` (the quantile at the matching probability).
+    ``names`` (the quantile at the matching probability).  ``counts`` may pass
+    in the per-value counts ``(keys, value, _n)`` of ``values``.
     """
     present = values.where(F.col("value").isNotNull())
     delta = BRACKET_ERRORS / accuracy
@@ -90,8 +92,9 @@ def exact_quantiles(
         F.percentile_approx("value", bracket_probs, accuracy).alias("_bracket"),
     )
     sketch = materialize(sketch, "quantile_sketch")
-    counts = present.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
-    with_sketch = attach(counts, sketch.select(*keys, "_total", "_bracket"), keys)
+    if counts is None:
+        counts = present.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
+    with_sketch = join_written(counts, sketch.select(*keys, "_total", "_bracket"), keys)
     low = [F.col("_bracket")[2 * j] for j in range(len(probs))]
     high = [F.col("_bracket")[2 * j + 1] for j in range(len(probs))]
     found = materialize(_order_statistics(with_sketch, keys, probs, low, high), "quantile_order_statistics")
@@ -99,7 +102,7 @@ def exact_quantiles(
     retry = found.where(~F.col("valid")).select(*keys).distinct()
     if retry.count() > 0:
         everything = [F.lit(float("-inf"))] * len(probs), [F.lit(float("inf"))] * len(probs)
-        redo = _order_statistics(attach(with_sketch, retry, keys), keys, probs, *everything)
+        redo = _order_statistics(join_written(with_sketch, materialize(retry, "quantile_retry"), keys), keys, probs, *everything)
         found = found.where(F.col("valid")).unionByName(redo)
 
     wide = found.groupBy(*keys).agg(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitlens.functions.formatting import fixed_decimals
-from admitlens.operators.lookup import attach
+from admitlens.operators.lookup import attach, materialize
 from admitlens.operators.quantiles import exact_quantiles
 
 BYTES_PER_MB = 1048576.0
@@ -276,9 +276,12 @@ def box_stats(deduped: DataFrame, metrics: tuple[str, ...] = BOX_METRICS) -> Dat
     the host's quartiles attached.
     """
     keys = ["series_id", "metric"]
-    values = _metric_values(deduped, metrics)
-    quartiles = exact_quantiles(values, keys, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    # Written once: the sketch, the order statistics and the whiskers each read it.
+    values = materialize(_metric_values(deduped, metrics), "box_values")
     counts = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    quartiles = exact_quantiles(
+        values, keys, [0.25, 0.5, 0.75], ["q1", "median", "q3"], counts=counts.withColumnRenamed("n", "_n")
+    )
     iqr = F.col("q3") - F.col("q1")
     low_limit = F.col("q1") - WHISKER_IQR * iqr
     high_limit = F.col("q3") + WHISKER_IQR * iqr
