@@ -326,7 +326,7 @@ def admission_aid_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_admissions(load_admissions(spark, data_dir))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------------------
 
 CATEGORY_INDEX_SQL = (
     "WITH " + DECODED_CTE + """,

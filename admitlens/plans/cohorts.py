@@ -75,7 +75,7 @@ def cohort_count_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_cohort_counts(load_admissions(spark, data_dir), fresh_dir(spark, "cohort_count_export"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------------------
 
 COHORT_COUNTS_SQL = with_prepared(
     'SELECT region AS "Region", area_type AS "Area_Type", emergency_risk AS "Emergency_Risk", '

@@ -233,7 +233,7 @@ def raw_export_cohort_ranking_job(spark: SparkSession, data_dir: str) -> DataFra
     return ranking_from_packed(packed)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------------------
 
 _TRIM_CHARS = "' ' || chr(9) || chr(13) || chr(10) || chr(12) || chr(11)"
 

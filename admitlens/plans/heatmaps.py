@@ -93,7 +93,7 @@ def admission_heatmaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return heatmaps(load_admissions(spark, data_dir))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------------------
 
 
 def _grid_sql(row_cell: str, row_name: str, col_cell: str, col_name: str, keep_null: bool) -> str:

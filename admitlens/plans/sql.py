@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL used to test the jobs with DuckDB.
+"""Shared fragments of the DuckDB SQL that states the expected result of each job.
 
 The statements run in DuckDB over the same tables, registered as views under
 their table names; they state each result independently of the Spark code.

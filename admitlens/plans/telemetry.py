@@ -142,7 +142,7 @@ def point_performance_report_job(spark: SparkSession, data_dir: str) -> DataFram
     return pt.point_report(pt.aligned_metrics(read_table(spark, data_dir, "sample_points")))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------------------
 
 FIRST_RECEIPTS_CTE = """
 d AS (SELECT * FROM telemetry QUALIFY row_number() OVER (

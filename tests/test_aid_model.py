@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, sf):
+def test_matches_expected_sql(spark, job, sql, sf):
     folder = sf_dir(sf)
     assert_same_rows(job(spark, folder), duck(sql, folder))
 

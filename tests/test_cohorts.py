@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[x[0].__name__ for x in CASES])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, ordered, sf):
+def test_matches_expected_sql(spark, job, sql, ordered, sf):
     folder = sf_dir(sf)
     assert_same_rows(job(spark, folder), duck(sql, folder), ordered=ordered)
 

@@ -1,4 +1,4 @@
-"""The admissions dashboard aggregates against reference SQL, plus edge cases."""
+"""The admissions dashboard aggregates against expected-result SQL, plus edge cases."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, ordered, sf):
+def test_matches_expected_sql(spark, job, sql, ordered, sf):
     folder = sf_dir(sf)
     assert_same_rows(job(spark, folder), duck(sql, folder), ordered=ordered)
 

@@ -9,7 +9,7 @@ import pytest
 from admitlens.operators.quantiles import exact_quantiles
 
 
-def _reference(values, p):
+def _sorted_quantile(values, p):
     xs = sorted(values)
     pos = p * (len(xs) - 1)
     lo, hi = int(pos // 1), int(-(-pos // 1))
@@ -36,7 +36,7 @@ def test_exact_quantiles_match_sorting(spark, accuracy):
     for g, vs in groups.items():
         assert got[g].n == len(vs) and got[g].minimum == min(vs) and got[g].maximum == max(vs)
         for p, name in zip(probs, names):
-            assert got[g][name] == pytest.approx(_reference(vs, p), rel=1e-12, abs=1e-9), (g, p)
+            assert got[g][name] == pytest.approx(_sorted_quantile(vs, p), rel=1e-12, abs=1e-9), (g, p)
 
 
 def test_too_narrow_brackets_fall_back_to_the_whole_group(spark, monkeypatch):
@@ -48,4 +48,4 @@ def test_too_narrow_brackets_fall_back_to_the_whole_group(spark, monkeypatch):
     df = spark.createDataFrame([("g", v) for v in values], "g string, value double").repartition(3)
     got = q.exact_quantiles(df, ["g"], [0.1, 0.5, 0.9], ["a", "b", "c"], accuracy=20).first()
     for p, name in ((0.1, "a"), (0.5, "b"), (0.9, "c")):
-        assert got[name] == pytest.approx(_reference(values, p), rel=1e-12)
+        assert got[name] == pytest.approx(_sorted_quantile(values, p), rel=1e-12)

@@ -65,7 +65,7 @@ def test_export_records_bind_from_the_end_or_the_start(spark):
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_export_admissions_matches_reference_sql(spark, sf):
+def test_export_admissions_matches_expected_sql(spark, sf):
     folder = sf_dir(sf)
     assert_same_rows(d.export_admissions_job(spark, folder), duck(d.EXPORT_ADMISSIONS_SQL, folder))
 

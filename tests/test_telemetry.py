@@ -1,4 +1,4 @@
-"""Monitoring reports against reference SQL, with more than 1,000 samples per host."""
+"""Monitoring reports against expected-result SQL, with more than 1,000 samples per host."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,has_ts", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, has_ts, sf):
+def test_matches_expected_sql(spark, job, sql, has_ts, sf):
     folder = sf_dir(sf)
     got = job(spark, folder)
     if has_ts:
