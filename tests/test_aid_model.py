@@ -117,3 +117,21 @@ def test_keyed_split_ignores_partitioning(spark):
     assert sorted(r.k for r in a_train.collect()) == sorted(r.k for r in b_train.collect())
     assert a_train.count() + a_test.count() == 400
     assert 250 < a_train.count() < 370
+
+
+def test_forest_learns_a_separable_rule(spark):
+    """Eligibility decided by region and risk alone (made-up admissions): held-out accuracy is high."""
+    regions = ["North", "South", "East", "West", "Central"]
+    risks = ["Low", "Moderate", "High", "Critical"]
+    rows = []
+    for i in range(4000):
+        region, risk = regions[i % 5], risks[(i // 5) % 4]
+        eligible = "Yes" if region in ("North", "East") or risk == "Critical" else "No"
+        rows.append((1_000_000 + i, region, "Urban", risk, eligible))
+    adm = spark.createDataFrame(
+        rows, "admission_id bigint, region string, area_type string, emergency_risk string, eligible_for_financial_aid string"
+    )
+    preds = m.predict_admissions(adm).collect()
+    assert len(preds) > 500
+    accuracy = sum(1 for r in preds if r.Aid_Eligible == r.Predicted_Aid) / len(preds)
+    assert accuracy >= 0.99
