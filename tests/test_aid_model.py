@@ -135,3 +135,22 @@ def test_forest_learns_a_separable_rule(spark):
     assert len(preds) > 500
     accuracy = sum(1 for r in preds if r.Aid_Eligible == r.Predicted_Aid) / len(preds)
     assert accuracy >= 0.99
+
+
+def test_report_metrics_recompute_from_predictions(spark):
+    folder = sf_dir("odd")
+    report = m.evaluate_cohort_model(m._count_file_cohorts(spark, folder))
+    preds = [(r.Aid_Eligible, r.Predicted_Aid) for r in report.predictions.collect()]
+    tp = sum(1 for t, p in preds if t == "Yes" and p == "Yes")
+    fp = sum(1 for t, p in preds if t == "No" and p == "Yes")
+    fn = sum(1 for t, p in preds if t == "Yes" and p == "No")
+    tn = sum(1 for t, p in preds if t == "No" and p == "No")
+    precision = tp / (tp + fp) if tp + fp else 0.0
+    recall = tp / (tp + fn) if tp + fn else 0.0
+    f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+    row = report.metrics.first()
+    assert row.n_test == len(preds)
+    assert row.accuracy == pytest.approx((tp + tn) / len(preds))
+    assert (row.precision, row.recall, row.f1) == pytest.approx((precision, recall, f1))
+    cells = {(r.truth, r.predicted): r["count"] for r in report.confusion_matrix.collect()}
+    assert cells == {("Yes", "Yes"): tp, ("No", "Yes"): fp, ("Yes", "No"): fn, ("No", "No"): tn}

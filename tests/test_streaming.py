@@ -103,3 +103,11 @@ def test_only_one_attempt_per_batch_is_read(spark, scratch):
     write_snapshot(df, table, 1, cc.PARTIAL_SCHEMA, cc.add_counts)
     assert sorted(tuple(r) for r in cc.current_counts(spark, table).collect()) == [("k", 4)]
     assert sorted(committed_attempts(spark, table)) == [0, 1]
+
+
+def test_ingest_after_an_empty_batch(spark, scratch):
+    table = os.path.join(scratch, "table")
+    empty = spark.createDataFrame([], tl.TELEMETRY_SCHEMA)
+    tl.ingest_batch(empty, table)
+    tl.ingest_batch(spark.createDataFrame([_sample("a", 1)], tl.TELEMETRY_SCHEMA), table)
+    assert tl.ingested_samples(spark, table).count() == 1

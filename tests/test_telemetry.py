@@ -116,3 +116,16 @@ def test_aligned_ignores_junk_names_and_takes_the_largest(spark):
 def test_dashboard_has_every_panel(spark):
     panels = {r[0] for r in t.performance_dashboard_data_job(spark, sf_dir("sf0.001")).select("panel").distinct().collect()}
     assert panels == {"line", "histogram", "box", "intensity", "kpi"}
+
+
+def test_dashboard_panels_equal_their_single_results(spark):
+    folder = sf_dir("odd")
+    data = t.performance_dashboard_data_job(spark, folder)
+    line = data.where("panel = 'line'").select("series_id", "position", "x", "item", "y")
+    assert_same_rows(line, [tuple(r) for r in t.metric_series_job(spark, folder).collect()])
+    hist = data.where("panel = 'histogram'").select("series_id", F.col("position").cast("int"), "x", "x_end", F.col("y").cast("bigint"))
+    assert_same_rows(hist, [tuple(r) for r in t.cpu_histogram_job(spark, folder).collect()])
+    kpi = data.where("panel = 'kpi'").select("series_id", F.col("position").cast("int"), "item", "text")
+    assert_same_rows(kpi, [tuple(r) for r in t.kpi_table_job(spark, folder).collect()])
+    box = data.where("panel = 'box'").groupBy("series_id", "item").count()
+    assert {r["count"] for r in box.collect()} == {8}
