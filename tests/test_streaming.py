@@ -111,3 +111,25 @@ def test_ingest_after_an_empty_batch(spark, scratch):
     tl.ingest_batch(empty, table)
     tl.ingest_batch(spark.createDataFrame([_sample("a", 1)], tl.TELEMETRY_SCHEMA), table)
     assert tl.ingested_samples(spark, table).count() == 1
+
+
+def test_host_update_folds_chunks_with_bounded_memory():
+    """A host's rows split into many chunks give the same report as one chunk."""
+    import pandas as pd
+
+    class FakeState:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+
+    rows = [_sample("a", q, received_delay_s=float(q % 7)) for q in range(2500)]
+    rows += [_sample("a", q, received_delay_s=100.0, cpu=99.0) for q in range(2000, 2100)]  # later copies
+    frame = pd.DataFrame(rows, columns=[c.split()[0] for c in tl.TELEMETRY_SCHEMA.split(", ")])
+    frame["ts_us"] = frame["ts"].astype("int64") // 1000
+    frame["received_us"] = frame["received_at"].astype("int64") // 1000
+    one = list(tl.update_host(("a",), iter([frame]), FakeState()))[0]
+    chunks = [frame.iloc[i : i + 97] for i in range(0, len(frame), 97)]
+    many = list(tl.update_host(("a",), iter(chunks), FakeState()))[0]
+    pd.testing.assert_frame_equal(one, many)
+    assert one["cpu_max_percent"].iloc[0] < 99.0
