@@ -24,7 +24,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from admitlens.functions.hashing import key_uniform
@@ -65,19 +65,24 @@ FEATURE_COLUMNS = ["RegionIndex", "AreaIndex", "Risk_Score", "Total_Patients"]
 def category_index(rows: DataFrame, columns: tuple[str, ...] = CATEGORY_COLUMNS) -> DataFrame:
     """Number each column's labels 0, 1, ... by descending row frequency, ties by label.
 
-    Output ``(column_name, label, frequency, index)``.  The window runs over the
-    distinct labels only, after a partial aggregation.
+    Output ``(column_name, label, frequency, index)``.  All columns are counted
+    by one grouping-sets aggregate (one pass over ``rows``); the window then
+    runs over the distinct labels only.
     """
-    parts = [
-        rows.groupBy(F.col(c).alias("label")).agg(F.count(F.lit(1)).alias("frequency")).select(
-            F.lit(c).alias("column_name"), "label", "frequency"
-        )
-        for c in columns
-    ]
-    labels = parts[0]
-    for p in parts[1:]:
-        labels = labels.unionByName(p)
-    labels = labels.where(F.col("label").isNotNull())
+    cols = list(columns)
+    grouped = rows.groupingSets([[F.col(c)] for c in cols], *[F.col(c) for c in cols]).agg(
+        F.count(F.lit(1)).alias("frequency"), F.grouping_id().alias("_gid")
+    )
+    name: Column = F.lit(None).cast("string")
+    label: Column = F.lit(None).cast("string")
+    for i, c in enumerate(cols):
+        gid = sum(1 << (len(cols) - 1 - k) for k in range(len(cols)) if k != i)
+        hit = F.col("_gid") == gid
+        name = F.when(hit, F.lit(c)).otherwise(name)
+        label = F.when(hit, F.col(c).cast("string")).otherwise(label)
+    labels = grouped.select(name.alias("column_name"), label.alias("label"), "frequency").where(
+        F.col("label").isNotNull()
+    )
     order = Window.partitionBy("column_name").orderBy(F.desc("frequency"), F.asc("label"))
     return labels.withColumn("index", (F.row_number().over(order) - 1).cast("double"))
 

@@ -101,3 +101,11 @@ def test_bundle_reads_input_once(spark):
 
     plan = d.analysis_groups(load_admissions(spark, sf_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_preview_scans_admissions_once(spark):
+    from admitlens.sources.admissions import load_admissions
+
+    preview = d.analysis_preview(d.analysis_bundle(load_admissions(spark, sf_dir("sf0.001"))))
+    plan = preview._jdf.queryExecution().executedPlan().toString()
+    assert "admissions.parquet" not in plan
