@@ -43,15 +43,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/admitlens/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be listed with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any Hadoop file system the session can reach."""
     jvm = spark.sparkContext._jvm
@@ -66,4 +57,4 @@ def require_exists(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"input not found: {path}")
 
 
-__all__ = ["shared_root", "fresh_dir", "local_path", "exists", "require_exists"]
+__all__ = ["shared_root", "fresh_dir", "exists", "require_exists"]
