@@ -119,10 +119,14 @@ def _last_minus_first(value: Column, order: Column) -> Column:
     return F.when(F.count(value) >= 2, delta).otherwise(F.lit(0))
 
 
-def counter_deltas(deduped: DataFrame) -> DataFrame:
-    """Per host, last minus first of each byte counter, in MB (negative after a reset)."""
+def counter_deltas(deduped: DataFrame, counters: dict[str, str] | None = None) -> DataFrame:
+    """Per host, last minus first of each byte counter, in MB (negative after a reset).
+
+    ``counters`` maps counter columns to output names (disk and network by default).
+    """
+    counters = counters or COUNTERS
     return deduped.groupBy("series_id").agg(
-        *[(_last_minus_first(F.col(c), F.col("seq")) / BYTES_PER_MB).alias(name) for c, name in COUNTERS.items()]
+        *[(_last_minus_first(F.col(c), F.col("seq")) / BYTES_PER_MB).alias(name) for c, name in counters.items()]
     )
 
 

@@ -111,17 +111,22 @@ def with_cohort_key(cohorts: DataFrame) -> DataFrame:
     return cohorts.withColumn("CompositeKey", pack_key(*[F.col(c) for c in COHORT_FIELDS]))
 
 
-def noisy_predictions(cohorts: DataFrame, rate: float = NOISE_RATE, seed: int = NOISE_SEED) -> DataFrame:
-    """A stand-in ``Predicted_Aid``: the true label, flipped for about ``rate`` of the keys.
+def inject_label_noise(
+    df: DataFrame, label_col: str, key_col: str, out_col: str, rate: float = NOISE_RATE, seed: int = NOISE_SEED
+) -> DataFrame:
+    """Add ``out_col``: the Yes/No label of ``label_col``, flipped for about ``rate`` of the keys.
 
-    Whether a cohort flips depends only on its key and the seed, so the same
-    cohort always gets the same stand-in prediction.
+    Whether a row flips depends only on its key text and the seed, so the
+    same key always gets the same noisy label, on any cluster.
     """
+    flipped = key_uniform(F.col(key_col), seed) < rate
+    return df.withColumn(out_col, F.when(flipped, flip_decision(F.col(label_col))).otherwise(F.col(label_col)))
+
+
+def noisy_predictions(cohorts: DataFrame, rate: float = NOISE_RATE, seed: int = NOISE_SEED) -> DataFrame:
+    """A stand-in ``Predicted_Aid`` per cohort: its label flipped for about ``rate`` of the keys."""
     keyed = cohorts if "CompositeKey" in cohorts.columns else with_cohort_key(cohorts)
-    flipped = key_uniform(F.col("CompositeKey"), seed) < rate
-    return keyed.withColumn(
-        "Predicted_Aid", F.when(flipped, flip_decision(F.col("Aid_Eligible"))).otherwise(F.col("Aid_Eligible"))
-    )
+    return inject_label_noise(keyed, "Aid_Eligible", "CompositeKey", "Predicted_Aid", rate, seed)
 
 
 def keyed_split(cohorts: DataFrame, share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:

@@ -109,3 +109,13 @@ def test_preview_scans_admissions_once(spark):
     preview = d.analysis_preview(d.analysis_bundle(load_admissions(spark, sf_dir("sf0.001"))))
     plan = preview._jdf.queryExecution().executedPlan().toString()
     assert "admissions.parquet" not in plan
+
+
+def test_named_results_match_the_bundle(spark):
+    from admitlens.sources.admissions import load_admissions
+
+    adm = load_admissions(spark, sf_dir("odd"))
+    results = d.analysis_results(adm)
+    bundle = d.analysis_bundle(adm)
+    for name, df in results.items():
+        assert df.count() == bundle.where(F.col("analysis") == name).count(), name
