@@ -34,10 +34,12 @@ POINT_COUNTERS = {
 def aligned_metrics(points: DataFrame, metrics: tuple[str, ...] = POINT_METRICS) -> DataFrame:
     """One wide row per sample with an ``elapsed_s``; each cell is the largest reported value.
 
-    A pivot with a fixed list of metrics: one hash aggregate, no label discovery.
+    One conditional maximum per metric in a single hash aggregate (one
+    shuffle, keyed by sample, so a long run spreads over all partitions).
     """
     known = points.where(F.col("metric").isin(*metrics))
-    wide = known.groupBy("series_id", "seq").pivot("metric", list(metrics)).agg(F.max("value"))
+    cells = [F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in metrics]
+    wide = known.groupBy("series_id", "seq").agg(*cells)
     return wide.where(F.col("elapsed_s").isNotNull()).select("series_id", "seq", *metrics)
 
 
