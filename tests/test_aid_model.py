@@ -154,3 +154,19 @@ def test_report_metrics_recompute_from_predictions(spark):
     assert (row.precision, row.recall, row.f1) == pytest.approx((precision, recall, f1))
     cells = {(r.truth, r.predicted): r["count"] for r in report.confusion_matrix.collect()}
     assert cells == {("Yes", "Yes"): tp, ("No", "Yes"): fp, ("Yes", "No"): fn, ("No", "No"): tn}
+
+
+def test_admission_cohort_model_counts_and_metrics(spark):
+    from admitlens.functions.keys import pack_key
+    from admitlens.functions.labels import is_decided
+    from admitlens.plans.cohorts import cohort_counts
+    from admitlens.sources.admissions import load_admissions
+
+    cohorts = cohort_counts(load_admissions(spark, sf_dir("sf0.01"))).where(is_decided(F.col("Aid_Eligible")))
+    keyed = cohorts.withColumn("CompositeKey", pack_key(*[F.col(c) for c in m.COHORT_FIELDS]))
+    report = m.evaluate_cohort_model(keyed)
+    row = m.admission_cohort_aid_model_job(spark, sf_dir("sf0.01")).first()
+    assert row.n_train + row.n_test == cohorts.count()
+    preds = [(r.Aid_Eligible, r.Predicted_Aid) for r in report.predictions.collect()]
+    assert len(preds) == row.n_test
+    assert row.accuracy == pytest.approx(sum(1 for t, p in preds if t == p) / len(preds))
