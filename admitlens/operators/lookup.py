@@ -1,10 +1,17 @@
 """Attach small per-key results (per host, per metric) back onto many rows.
 
 A per-key table grows with the number of keys, not with the rows, but it is
-not bounded by anything fixed.  It is therefore written to the shared folder
-first (which also cuts its lineage), its exact row count is read from the
-written files, and it is broadcast only below a fixed row bound; above it the
-join is a shuffle join, where adaptive execution splits a hot key's partition.
+not bounded by anything fixed, so it is never broadcast on trust:
+
+* :func:`join_per_key` keeps the per-key table in the same plan as the rows it
+  came from.  Spark shares the rows' shuffle between both sides, and adaptive
+  execution measures the per-key side when it is built: it is broadcast only
+  below the broadcast threshold, otherwise the join is a sort-merge join whose
+  hot-key partitions are split.
+* :func:`attach` writes the per-key table to the shared folder first (which
+  also cuts its lineage, for tables reused by several jobs), reads its exact
+  row count from the written files, and broadcasts it only below a fixed row
+  bound.
 """
 
 from __future__ import annotations
@@ -27,6 +34,11 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner-join ``per_key`` (one row per key, derived from ``rows``) onto ``rows`` in one plan."""
+    return rows.join(per_key, keys)
+
+
 def join_written(rows: DataFrame, table: DataFrame, keys: list[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Inner-join a written per-key table onto ``rows``, broadcast only below the row bound.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitlens.functions.formatting import fixed_decimals
-from admitlens.operators.lookup import attach, materialize
+from admitlens.operators.lookup import join_per_key, materialize
 from admitlens.operators.quantiles import exact_quantiles
 
 BYTES_PER_MB = 1048576.0
@@ -70,9 +70,9 @@ def first_receipts(samples: DataFrame) -> DataFrame:
     )
 
 
-def series_start(samples: DataFrame) -> DataFrame:
-    """Each host's earliest ``ts``; copies repeat ``ts``, so raw rows suffice."""
-    return samples.groupBy("series_id").agg(F.min("ts").alias("series_start"))
+def series_start(deduped: DataFrame) -> DataFrame:
+    """Each host's earliest ``ts`` over its first receipts."""
+    return deduped.groupBy("series_id").agg(F.min("ts").alias("series_start"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -88,9 +88,11 @@ def normalize(samples: DataFrame, deduped: DataFrame | None = None) -> DataFrame
     """First receipts with ``elapsed_s`` since the host's first sample and sizes in MB.
 
     ``deduped`` may pass in already computed first receipts of ``samples``.
+    The per-host start comes from the same first receipts in the same plan,
+    so the samples are scanned and de-duplicated once.
     """
     deduped = first_receipts(samples) if deduped is None else deduped
-    with_start = attach(deduped, series_start(samples), ["series_id"])
+    with_start = join_per_key(deduped, series_start(deduped), ["series_id"])
     return with_start.select(
         "series_id",
         "seq",
@@ -165,11 +167,12 @@ def performance_report(samples: DataFrame, n: int = RETAINED_SAMPLES, deduped: D
     """The monitor's report per host.
 
     Duration spans all samples; every other figure uses the newest ``n``.
-    Both halves are per-host aggregates joined on the host.  ``deduped`` may
+    Both halves are per-host aggregates of the same first receipts (one scan,
+    one de-duplication shuffle shared by both) joined on the host.  ``deduped`` may
     pass in already computed first receipts of ``samples``.
     """
     deduped = first_receipts(samples) if deduped is None else deduped
-    duration = samples.groupBy("series_id").agg(
+    duration = deduped.groupBy("series_id").agg(
         seconds_between(F.min("ts"), F.max_by("ts", "seq")).alias("duration_seconds")
     )
     retained = retain_latest(deduped, n).groupBy("series_id").agg(
@@ -217,7 +220,7 @@ def histogram(deduped: DataFrame, column: str = "cpu_percent", bins: int = HISTO
     width = (F.col("hi") - F.col("lo")) / bins
     index = F.floor((F.col("x") - F.col("lo")) / width).cast("int") + 1
     bin_ = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(index, F.lit(bins)))
-    binned = attach(values, bounds, ["series_id"]).withColumn("bin", bin_)
+    binned = join_per_key(values, bounds, ["series_id"]).withColumn("bin", bin_)
     return binned.groupBy("series_id", "bin", "lo", "hi").agg(F.sum("n").alias("count")).select(
         "series_id",
         "bin",
@@ -252,7 +255,7 @@ def minmax_intensity(deduped: DataFrame, gauges: dict[str, Column] | None = None
     bounds = rows.groupBy("series_id").agg(
         *[agg(name).alias(f"_{fn}_{name}") for name in gauges for fn, agg in (("min", F.min), ("max", F.max))]
     )
-    scaled = attach(rows, bounds, ["series_id"])
+    scaled = join_per_key(rows, bounds, ["series_id"])
     return scaled.select(
         "series_id",
         "seq",
@@ -290,7 +293,7 @@ def box_stats(deduped: DataFrame, metrics: tuple[str, ...] = BOX_METRICS) -> Dat
     low_limit = F.col("q1") - WHISKER_IQR * iqr
     high_limit = F.col("q3") + WHISKER_IQR * iqr
     v = F.col("value")
-    joined = attach(counts, quartiles.select(*keys, "minimum", "q1", "median", "q3", "maximum"), keys)
+    joined = join_per_key(counts, quartiles.select(*keys, "minimum", "q1", "median", "q3", "maximum"), keys)
     return joined.groupBy(*keys, "minimum", "q1", "median", "q3", "maximum").agg(
         F.min(F.when(v >= low_limit, v)).alias("lower_whisker"),
         F.max(F.when(v <= high_limit, v)).alias("upper_whisker"),

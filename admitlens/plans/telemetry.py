@@ -149,7 +149,7 @@ d AS (SELECT * FROM telemetry QUALIFY row_number() OVER (
         PARTITION BY series_id, seq ORDER BY received_at, ts, cpu_percent NULLS FIRST, system_memory_percent NULLS FIRST,
         process_rss_bytes NULLS FIRST, disk_read_bytes NULLS FIRST, disk_write_bytes NULLS FIRST,
         network_sent_bytes NULLS FIRST, network_recv_bytes NULLS FIRST) = 1),
-st AS (SELECT series_id, min(ts) AS series_start FROM telemetry GROUP BY 1),
+st AS (SELECT series_id, min(ts) AS series_start FROM d GROUP BY 1),
 norm AS (
   SELECT d.series_id, seq, CAST(ts AS TIMESTAMP) AS ts, (epoch_us(ts) - epoch_us(series_start)) / 1e6 AS elapsed_s,
          cpu_percent, system_memory_percent,
