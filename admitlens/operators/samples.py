@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitlens.functions.formatting import fixed_decimals
-from admitlens.operators.lookup import join_per_key, materialize
+from admitlens.operators.lookup import distinct_keys, join_per_key, materialize
 from admitlens.operators.quantiles import exact_quantiles
 
 BYTES_PER_MB = 1048576.0
@@ -92,7 +92,8 @@ def normalize(samples: DataFrame, deduped: DataFrame | None = None) -> DataFrame
     so the samples are scanned and de-duplicated once.
     """
     deduped = first_receipts(samples) if deduped is None else deduped
-    with_start = join_per_key(deduped, series_start(deduped), ["series_id"])
+    hosts = distinct_keys(samples, ["series_id"])
+    with_start = join_per_key(deduped, series_start(deduped), ["series_id"], hosts)
     return with_start.select(
         "series_id",
         "seq",
@@ -203,7 +204,9 @@ def metric_series(normalized: DataFrame, metrics: tuple[str, ...] = SERIES_METRI
     return long.where(F.col("value").isNotNull())
 
 
-def histogram(deduped: DataFrame, column: str = "cpu_percent", bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histogram(
+    deduped: DataFrame, column: str = "cpu_percent", bins: int = HISTOGRAM_BINS, hosts: int | None = None
+) -> DataFrame:
     """Per host, ``column`` in ``bins`` equal-width bins from its minimum to its maximum.
 
     A value goes to bin ``floor((x - lo) / width) + 1``, the maximum to the last
@@ -220,7 +223,8 @@ def histogram(deduped: DataFrame, column: str = "cpu_percent", bins: int = HISTO
     width = (F.col("hi") - F.col("lo")) / bins
     index = F.floor((F.col("x") - F.col("lo")) / width).cast("int") + 1
     bin_ = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(index, F.lit(bins)))
-    binned = join_per_key(values, bounds, ["series_id"]).withColumn("bin", bin_)
+    hosts = distinct_keys(deduped, ["series_id"]) if hosts is None else hosts
+    binned = join_per_key(values, bounds, ["series_id"], hosts).withColumn("bin", bin_)
     return binned.groupBy("series_id", "bin", "lo", "hi").agg(F.sum("n").alias("count")).select(
         "series_id",
         "bin",
@@ -230,9 +234,9 @@ def histogram(deduped: DataFrame, column: str = "cpu_percent", bins: int = HISTO
     )
 
 
-def cpu_histogram(deduped: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def cpu_histogram(deduped: DataFrame, bins: int = HISTOGRAM_BINS, hosts: int | None = None) -> DataFrame:
     """Per host, the distribution of CPU load in ``bins`` equal-width bins."""
-    return histogram(deduped, "cpu_percent", bins)
+    return histogram(deduped, "cpu_percent", bins, hosts)
 
 
 def default_intensity_gauges() -> dict[str, Column]:
@@ -244,18 +248,22 @@ def default_intensity_gauges() -> dict[str, Column]:
     }
 
 
-def minmax_intensity(deduped: DataFrame, gauges: dict[str, Column] | None = None) -> DataFrame:
+def minmax_intensity(
+    deduped: DataFrame, gauges: dict[str, Column] | None = None, hosts: int | None = None
+) -> DataFrame:
     """Per sample, each gauge scaled to [0, 1) within the host: ``<name>_intensity``.
 
     ``(x - min) / (max - min + 1e-9)`` with min and max over the host's non-NULL
-    values; a constant series gives 0 and a NULL value stays NULL.
+    values; a constant series gives 0 and a NULL value stays NULL.  ``hosts``
+    bounds the number of hosts (counted from ``deduped`` when not given).
     """
     gauges = gauges or default_intensity_gauges()
     rows = deduped.select("series_id", "seq", *[c.alias(name) for name, c in gauges.items()])
     bounds = rows.groupBy("series_id").agg(
         *[agg(name).alias(f"_{fn}_{name}") for name in gauges for fn, agg in (("min", F.min), ("max", F.max))]
     )
-    scaled = join_per_key(rows, bounds, ["series_id"])
+    hosts = distinct_keys(deduped, ["series_id"]) if hosts is None else hosts
+    scaled = join_per_key(rows, bounds, ["series_id"], hosts)
     return scaled.select(
         "series_id",
         "seq",
@@ -293,7 +301,8 @@ def box_stats(deduped: DataFrame, metrics: tuple[str, ...] = BOX_METRICS) -> Dat
     low_limit = F.col("q1") - WHISKER_IQR * iqr
     high_limit = F.col("q3") + WHISKER_IQR * iqr
     v = F.col("value")
-    joined = join_per_key(counts, quartiles.select(*keys, "minimum", "q1", "median", "q3", "maximum"), keys)
+    groups = distinct_keys(values, keys)
+    joined = join_per_key(counts, quartiles.select(*keys, "minimum", "q1", "median", "q3", "maximum"), keys, groups)
     return joined.groupBy(*keys, "minimum", "q1", "median", "q3", "maximum").agg(
         F.min(F.when(v >= low_limit, v)).alias("lower_whisker"),
         F.max(F.when(v <= high_limit, v)).alias("upper_whisker"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from admitlens.operators import points as pt
 from admitlens.operators import samples as s
-from admitlens.operators.lookup import materialize
+from admitlens.operators.lookup import distinct_keys, materialize
 from admitlens.sources.tables import read_table
 
 DASHBOARD_COLUMNS = "series_id string, panel string, item string, position bigint, x double, x_end double, y double, text string"
@@ -102,14 +102,21 @@ def metric_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.metric_series(s.normalize(_telemetry(spark, data_dir)))
 
 
+def _hosts(samples: DataFrame) -> int:
+    """Number of hosts: a one-column scan, the bound for per-host lookup tables."""
+    return distinct_keys(samples, ["series_id"])
+
+
 def cpu_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, CPU load in 20 equal-width bins."""
-    return s.cpu_histogram(s.first_receipts(_telemetry(spark, data_dir)))
+    samples = _telemetry(spark, data_dir)
+    return s.cpu_histogram(s.first_receipts(samples), hosts=_hosts(samples))
 
 
 def minmax_intensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample, CPU, system memory and process memory scaled to [0, 1) within the host."""
-    return s.minmax_intensity(s.first_receipts(_telemetry(spark, data_dir)))
+    samples = _telemetry(spark, data_dir)
+    return s.minmax_intensity(s.first_receipts(samples), hosts=_hosts(samples))
 
 
 def box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
