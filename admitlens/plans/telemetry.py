@@ -26,6 +26,7 @@ def dashboard_data(samples: DataFrame) -> DataFrame:
     """
     # One de-duplication pass, written out and shared by every panel.
     deduped = materialize(s.first_receipts(samples), "dashboard_samples")
+    hosts = distinct_keys(deduped, ["series_id"])
     normalized = s.normalize(deduped, deduped)
     none_d = F.lit(None).cast("double")
     none_s = F.lit(None).cast("string")
@@ -33,7 +34,7 @@ def dashboard_data(samples: DataFrame) -> DataFrame:
         "series_id", F.lit("line").alias("panel"), F.col("metric").alias("item"), F.col("seq").alias("position"),
         F.col("elapsed_s").alias("x"), none_d.alias("x_end"), F.col("value").alias("y"), none_s.alias("text"),
     )
-    hist = s.cpu_histogram(deduped).select(
+    hist = s.cpu_histogram(deduped, hosts=hosts).select(
         "series_id", F.lit("histogram"), F.lit("cpu_percent"), F.col("bin").cast("bigint"),
         "bin_start", "bin_end", F.col("count").cast("double"), none_s,
     )
@@ -49,7 +50,7 @@ def dashboard_data(samples: DataFrame) -> DataFrame:
         )
     )
     intensity = (
-        s.minmax_intensity(deduped)
+        s.minmax_intensity(deduped, hosts=hosts)
         .unpivot(["series_id", "seq"], ["cpu_intensity", "system_memory_intensity", "process_memory_intensity"], "item", "y")
         .where(F.col("y").isNotNull())
         .select("series_id", F.lit("intensity"), "item", "seq", none_d, none_d, "y", none_s)
