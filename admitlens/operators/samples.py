@@ -1,12 +1,13 @@
 """Resource samples of many monitored hosts: clean-up, retention and statistics.
 
-A sample is identified by ``(series_id, seq)``; a resent copy repeats every
-value and only the first-received copy counts.  Every statistic here is a
-partial aggregate grouped by host (or by host and metric), or a per-row
-expression over a small per-host lookup table, so a host with a large share of
-all samples is combined inside each task and never sorted as a whole in one
-task.  Keeping the newest samples per host uses a ranking filter that Spark
-runs as a partial top-k on each partition before the shuffle.
+A sample is identified by ``(series_id, seq)``; of a resent sample only the
+first-received copy counts.  De-duplication is keyed by sample, so a host with
+a large share of all samples spreads over every partition.  Every statistic is
+then a partial aggregate grouped by host (or by host and metric), or a per-row
+expression over a per-host table joined back in the same plan (broadcast only
+under a counted host bound), so no host is ever gathered or sorted as a whole
+in one task.  Keeping the newest samples per host uses a ranking filter that
+Spark runs as a partial top-k on each partition before the shuffle.
 """
 
 from __future__ import annotations
@@ -81,6 +82,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def megabytes(byte_col: Column) -> Column:
+    """Bytes as megabytes (bytes / 1,048,576)."""
     return byte_col / BYTES_PER_MB
 
 
