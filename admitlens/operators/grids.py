@@ -2,11 +2,18 @@
 
 A dashboard matrix shows a cell for each pair of an observed row label and an
 observed column label, zero where no row has the pair.  The grid is built from
-the small aggregated counts, never from the input rows: one aggregate per
-matrix collects its two label sets and its observed cells, and the grid is
-exploded from that row, looking each cell up in the collected counts.  The
-plan is a single branch (no join, no second pass over the input), and NULL
-labels take part like any other value.
+the aggregated counts, never from the input rows:
+
+1. the observed cells are written once to the shared folder (so the input is
+   scanned once), and one aggregate per matrix collects its two label sets
+   (one entry per distinct label);
+2. the row labels are spread over tasks by hash, and each task writes out the
+   cells of its row labels against every column label, so the grid is
+   generated in parallel whatever its size;
+3. the zero grid and the observed counts are summed per cell.
+
+There is no join and no cap on the number of labels, and NULL labels take
+part like any other value.
 """
 
 from __future__ import annotations
@@ -14,39 +21,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A heat map with more labels than this on one axis is not a readable chart;
-# the job fails rather than building and holding a huge grid in one task.
-MAX_AXIS_LABELS = 1000
+from admitlens.operators.lookup import materialize
 
 
 def label_grid(counts: DataFrame, matrix_col: str, row_col: str, col_col: str, count_col: str = "count") -> DataFrame:
     """Complete ``counts`` (one row per observed cell) to the full label grid.
 
     ``counts`` has columns ``matrix_col``, ``row_col``, ``col_col`` and
-    ``count_col`` with at most one row per cell; the result has the same
-    columns, with a row for every pair of row and column labels seen in the
-    same matrix, and 0 for unseen pairs.
+    ``count_col``; the result has the same columns, with a row for every pair of
+    row and column labels seen in the same matrix, and 0 for unseen pairs.
     """
-    cell_key = F.struct(F.col(row_col).alias("r"), F.col(col_col).alias("c"))
+    counts = materialize(counts, "grid_cells")
     axes = counts.groupBy(matrix_col).agg(
         F.collect_set(F.struct(F.col(row_col).alias("label"))).alias("_rows"),
         F.collect_set(F.struct(F.col(col_col).alias("label"))).alias("_cols"),
-        F.map_from_entries(F.collect_list(F.struct(cell_key, F.col(count_col).cast("bigint")))).alias("_cells"),
     )
-    too_wide = (F.size("_rows") > MAX_AXIS_LABELS) | (F.size("_cols") > MAX_AXIS_LABELS)
-    checked = axes.withColumn(
-        "_rows",
-        F.when(too_wide, F.raise_error(F.lit("heat map axis has more labels than a chart can show"))).otherwise(
-            F.col("_rows")
-        ),
+    row_labels = axes.select(matrix_col, F.explode("_rows").alias("_r"), "_cols").select(
+        matrix_col, F.col("_r.label").alias(row_col), "_cols"
     )
-    exploded = checked.select(matrix_col, F.explode("_rows").alias("_r"), "_cols", "_cells").select(
-        matrix_col, F.col("_r.label").alias(row_col), F.explode("_cols").alias("_c"), "_cells"
+    zeros = (
+        row_labels.repartition(matrix_col, row_col)
+        .select(matrix_col, row_col, F.explode("_cols").alias("_c"))
+        .select(matrix_col, row_col, F.col("_c.label").alias(col_col), F.lit(0).cast("bigint").alias(count_col))
     )
-    lookup = F.element_at("_cells", F.struct(F.col(row_col).alias("r"), F.col("_c.label").alias("c")))
-    return exploded.select(
-        matrix_col,
-        row_col,
-        F.col("_c.label").alias(col_col),
-        F.coalesce(lookup, F.lit(0).cast("bigint")).alias(count_col),
+    observed = counts.select(matrix_col, row_col, col_col, F.col(count_col).cast("bigint").alias(count_col))
+    return (
+        zeros.unionByName(observed)
+        .groupBy(matrix_col, row_col, col_col)
+        .agg(F.sum(count_col).cast("bigint").alias(count_col))
     )

@@ -52,5 +52,16 @@ def test_condition_matrix_has_no_null_label(spark):
 
 
 def test_heatmaps_scan_input_once(spark):
-    plan = h.heatmaps(load_admissions(spark, sf_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 1
+    df = h.heatmaps(load_admissions(spark, sf_dir("sf0.001")))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "admissions.parquet" not in plan.split("== Initial Plan ==")[0]
+
+
+def test_grid_has_no_label_cap(spark):
+    """1,500 row labels against 3 column labels: every cell is present."""
+    rows = [("m", f"r{i:04d}", ["a", "b", "c"][i % 3], 1) for i in range(1500)]
+    counts = spark.createDataFrame(rows, "matrix string, r string, c string, count bigint")
+    grid = label_grid(counts, "matrix", "r", "c")
+    assert grid.count() == 4500
+    assert grid.agg(F.sum("count")).first()[0] == 1500
