@@ -133,12 +133,18 @@ def feature_table(cohorts: DataFrame) -> DataFrame:
 
 
 def _max_bins(features: PipelineModel) -> int:
+    """Bins enough for the widest indexed label column, plus its unseen-label slot."""
     indexer = features.stages[0]
     widest = max(len(labels) for labels in indexer.labelsArray)
     return max(MIN_BINS, widest + 1)
 
 
 def forest(max_bins: int, weight_col: str | None = None, bootstrap: bool = True) -> RandomForestClassifier:
+    """The eligibility forest: 150 trees at most 8 deep, seed 42, other settings MLlib's defaults.
+
+    The indexed region and area columns are categorical features, so the bin
+    count must cover their number of labels.
+    """
     forest_ = RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
