@@ -76,3 +76,20 @@ def test_lookup_without_broadcast_gives_the_same_rows(spark, skewed_dir):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_approximate_quartiles_on_the_hot_host(spark, skewed_dir):
+    got = {(r.series_id, r.metric): r for r in t.approx_box_stats_job(spark, skewed_dir).collect()}
+    values = duck(
+        "WITH " + t.FIRST_RECEIPTS_CTE + " SELECT series_id, metric, list(value ORDER BY value) FROM "
+        "(UNPIVOT d ON cpu_percent, system_memory_percent INTO NAME metric VALUE value) WHERE value IS NOT NULL "
+        "AND series_id = 'hot' GROUP BY ALL",
+        skewed_dir,
+    )
+    assert len(values) == 2
+    for series_id, metric, ordered in values:
+        r = got[(series_id, metric)]
+        n = len(ordered)
+        for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            ranks = [i + 1 for i, v in enumerate(ordered) if v == q]
+            assert ranks and any(abs(rank - p * n) <= 0.01 * n + 1 for rank in ranks)

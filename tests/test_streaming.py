@@ -133,3 +133,17 @@ def test_host_update_folds_chunks_with_bounded_memory():
     many = list(tl.update_host(("a",), iter(chunks), FakeState()))[0]
     pd.testing.assert_frame_equal(one, many)
     assert one["cpu_max_percent"].iloc[0] < 99.0
+
+
+def test_live_summary_keeps_running_until_stopped(spark, scratch):
+    landing, table, checkpoint = (os.path.join(scratch, x) for x in ("landing", "table", "checkpoint"))
+    _append(spark, landing, [_sample("a", q) for q in range(5)])
+    query = tl.start_live_summary(spark, landing, table, checkpoint, available_now=False)
+    try:
+        query.processAllAvailable()
+        _append(spark, landing, [_sample("a", q) for q in range(5, 9)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    row = tl.current_reports(spark, table).first()
+    assert row.series_id == "a" and row.duration_seconds == 8.0
