@@ -18,6 +18,11 @@ def is_decided(eligibility: Column) -> Column:
     return F.coalesce(eligibility.isin(*DECIDED_VALUES), F.lit(False))
 
 
+def decided_cell(name: str = "eligible_for_financial_aid") -> Column:
+    """Exactly ``Yes`` or ``No`` in a stored cell: a filter Parquet scans can apply."""
+    return F.col(name).isin(*DECIDED_VALUES)
+
+
 def aid_label(eligibility: Column) -> Column:
     """1 for ``Yes``, otherwise 0."""
     return F.when(eligibility == "Yes", 1).otherwise(0).cast("int")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from admitlens.functions.hashing import key_uniform
 from admitlens.functions.keys import pack_key
-from admitlens.functions.labels import aid_label, is_decided, risk_score
+from admitlens.functions.labels import aid_label, decided_cell, is_decided, risk_score
 from admitlens.operators import evaluation as ev
 from admitlens.operators.lookup import materialize
 from admitlens.plans.cohorts import COHORT_FIELDS, cohort_counts
@@ -327,14 +327,15 @@ def aid_model_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admission_cohort_aid_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort model trained on fresh cohort counts of the admissions table."""
-    cohorts = cohort_counts(load_admissions(spark, data_dir)).where(is_decided(F.col("Aid_Eligible")))
+    admissions = load_admissions(spark, data_dir, decided_cell())
+    cohorts = cohort_counts(admissions).where(is_decided(F.col("Aid_Eligible")))
     keyed = cohorts.withColumn("CompositeKey", pack_key(*[F.col(c) for c in COHORT_FIELDS]))
     return evaluate_cohort_model(keyed).metrics
 
 
 def admission_aid_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out decided admissions scored by a forest trained on the training admissions."""
-    return predict_admissions(load_admissions(spark, data_dir))
+    return predict_admissions(load_admissions(spark, data_dir, decided_cell()))
 
 
 # --- expected results as DuckDB SQL ------------------------------------------------------------

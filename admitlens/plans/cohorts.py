@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitlens.functions.keys import pack_key
-from admitlens.functions.labels import is_decided
+from admitlens.functions.labels import decided_cell, is_decided
 from admitlens.operators.ranking import rank_with_share
 from admitlens.plans.sql import with_prepared
 from admitlens.sources.admissions import load_admissions
@@ -67,7 +67,7 @@ def cohort_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest decided cohorts with rank and cumulative share of the ten."""
-    return cohort_report(load_admissions(spark, data_dir))
+    return cohort_report(load_admissions(spark, data_dir, decided_cell()))
 
 
 def cohort_count_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

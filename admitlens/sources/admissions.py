@@ -9,7 +9,7 @@ NULL instead of failing the job or being guessed.  No row is ever dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -63,13 +63,18 @@ def prepare_admissions(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_admissions(spark: SparkSession, data_dir: str, raw_filter: Column | None = None) -> DataFrame:
     """The ``admissions`` table of ``data_dir``, prepared.
 
-    Column pruning and filters reach the Parquet scan: a query that needs two
-    cells reads two columns.
+    Column pruning reaches the Parquet scan: a query that needs two cells reads
+    two columns.  ``raw_filter`` is applied to the stored cells before they are
+    prepared, so it is pushed into the scan; use it for conditions that the
+    preparation cannot change (such as an exact match on a non-empty value).
     """
-    return prepare_admissions(read_table(spark, data_dir, "admissions"))
+    raw = read_table(spark, data_dir, "admissions")
+    if raw_filter is not None:
+        raw = raw.where(raw_filter)
+    return prepare_admissions(raw)
 
 
 def read_admissions_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
