@@ -73,9 +73,18 @@ def region_area_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix(load_admissions(spark, data_dir), "region_area_matrix")
 
 
+def _labelled(*cells: str) -> Column:
+    """Stored cells that are neither NULL nor empty: a filter Parquet scans can apply."""
+    condition: Column = F.lit(True)
+    for c in cells:
+        condition = condition & F.col(c).isNotNull() & (F.col(c) != "")
+    return condition
+
+
 def condition_region_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition by region heat map, every label pair, empty cells 0, NULL labels left out."""
-    return matrix(load_admissions(spark, data_dir), "condition_region_matrix")
+    admissions = load_admissions(spark, data_dir, _labelled("medical_condition", "region"))
+    return matrix(admissions, "condition_region_matrix")
 
 
 def month_year_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +94,8 @@ def month_year_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_region_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emergency risk by region heat map, every label pair, empty cells 0, NULL labels left out."""
-    return matrix(load_admissions(spark, data_dir), "risk_region_matrix")
+    admissions = load_admissions(spark, data_dir, _labelled("emergency_risk", "region"))
+    return matrix(admissions, "risk_region_matrix")
 
 
 def admission_heatmaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
