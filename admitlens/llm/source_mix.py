@@ -6,8 +6,7 @@ method settles these probabilities to 0 or 1 while both the number of documents
 and the number of words stay at their expected totals: it moves three open
 documents at a time along the one direction that changes neither total.  Blocks
 of documents are settled in parallel; the two at most that stay open per block
-meet in the next level, until a landing problem of two documents per source is
-left.
+meet in the next level, until a small landing problem per source is left.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from admitlens.llm.tables import stored
 
 BLOCK_DOCS = 1024
+LANDING_TURNS = 8
 _EDGE = 1e-9
 
 
@@ -52,10 +52,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
 def settle(chances: list[float], sizes: list[int], rng: random.Random, land: bool) -> list[float]:
     """Move ``chances`` to 0 or 1 keeping their sum and their size-weighted sum.
 
-    At most two stay open; with ``land`` these are rounded to the nearest total size.
+    At most two stay open; ``land`` settles these too and then turns over single
+    documents as long as that brings the total size nearer to the expected one.
     """
     chances, pending = list(chances), []
-    for unit in (i for i, p in enumerate(chances) if _EDGE < p < 1 - _EDGE):
+    open_units = [i for i, p in enumerate(chances) if _EDGE < p < 1 - _EDGE]
+    wanted = sum(chances[i] * sizes[i] for i in open_units)
+    for unit in open_units:
         pending.append(unit)
         while len(pending) == 3:
             a, b, c = (sizes[i] for i in pending)
@@ -68,11 +71,15 @@ def settle(chances: list[float], sizes: list[int], rng: random.Random, land: boo
                 chances[i] = 0.0 if moved < _EDGE else 1.0 if moved > 1 - _EDGE else moved
             pending = [i for i in pending if 0 < chances[i] < 1]
     if land and pending:
-        wanted = sum(chances[i] * sizes[i] for i in pending)
-        options = [[bits >> k & 1 for k in range(len(pending))] for bits in range(1 << len(pending))]
-        best = min(options, key=lambda o: abs(sum(x * sizes[i] for x, i in zip(o, pending, strict=True)) - wanted))
-        for i, x in zip(pending, best, strict=True):
-            chances[i] = float(x)
+        for unit in pending:
+            chances[unit] = float(round(chances[unit]))
+        missing = wanted - sum(chances[i] * sizes[i] for i in open_units)
+        for _ in range(LANDING_TURNS):
+            unit = min(open_units, key=lambda i: abs(missing - (1 - 2 * chances[i]) * sizes[i]))
+            left = missing - (1 - 2 * chances[unit]) * sizes[unit]
+            if abs(left) >= abs(missing):
+                break
+            chances[unit], missing = 1 - chances[unit], left
     return [round(p) if p < _EDGE or p > 1 - _EDGE else p for p in chances]
 
 
