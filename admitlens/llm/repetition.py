@@ -89,7 +89,7 @@ def longest_repeats(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return longest
 
 
-def repetition_rules(documents: DataFrame, max_covered_percent: int = 20, max_repeat_words: int = 100) -> DataFrame:
+def repetition_rules(documents: DataFrame, max_covered_percent: int = 20, max_repeat_words: int = 50) -> DataFrame:
     """Counts and a verdict per document (``id``, ``text``), over whole texts.
 
     Words are runs of characters other than space and tab to carriage return.
