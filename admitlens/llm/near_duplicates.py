@@ -184,7 +184,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     sized = regions.join(regions.groupBy("region").agg(F.count("*").alias("n_docs")), "region")
     compared = stored(
-        documents.select("id", "text").join(sized, "id").select("id", "region", "n_docs", "text")
+        # Texts are shuffled at every size: a plan that broadcasts small regions would change with the data.
+        documents.select("id", "text").hint("merge").join(sized, "id").select("id", "region", "n_docs", "text")
         .mapInArrow(with_shingles, f"id {kind}, region {kind}, n_docs long, shingles array<long>")
         .where(F.size("shingles") > 0),
         "region_sets",
