@@ -33,7 +33,7 @@ from admitlens.llm.tables import text_bytes
 
 ANCHOR_BYTES = 24
 PACK_BYTES = 4_000_000
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 5_000_000
 SLICE_BYTES = 250_000
 BLOCK = 32_768
 _LOW = np.uint64(0xFFFFFFFF)
