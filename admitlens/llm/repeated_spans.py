@@ -27,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from admitlens.llm import text_arrays as ta
 from admitlens.llm.tables import text_bytes
@@ -302,7 +303,6 @@ def remove_repeated_spans(documents: DataFrame, length: int = 50, whole_characte
     carried = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None).cast("boolean")
     packed = documents.select(F.pmod(F.xxhash64("id", F.substring("text", 1, 64)), F.lit(packs)).alias("pack"), "id", "text", carried.alias("carried"))
     texts = packed.groupBy("pack")
-    carried_type = packed.schema["carried"].dataType.simpleString()
 
     def anchors(rows: pa.Table) -> pa.Table:
         pack = Pack(rows, length, buckets)
@@ -372,7 +372,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = 50, whole_characte
     )
     replies = shared.unionByName(owners, allowMissingColumns=True)
     result = texts.cogroup(replies.groupBy("pack")).applyInArrow(
-        cut, f"id long, carried {carried_type}, n_bytes long, n_removed long, n_spans long, remaining binary"
+        cut, StructType([packed.schema["id"], packed.schema["carried"]]).add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("remaining", "binary")
     )
     return result.select("id", *[F.col("carried")[c].alias(c) for c in others], "n_bytes", "n_removed", "n_spans", "remaining")
 
