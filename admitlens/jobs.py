@@ -21,6 +21,7 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "admissions_analysis_bundle": dashboard.admissions_analysis_bundle_job,
     "analysis_preview": dashboard.analysis_preview_job,
     "export_admissions": dashboard.export_admissions_job,
+    "length_of_stay_by_condition": dashboard.length_of_stay_by_condition_job,
     "region_area_matrix": heatmaps.region_area_matrix_job,
     "condition_region_matrix": heatmaps.condition_region_matrix_job,
     "risk_region_matrix": heatmaps.risk_region_matrix_job,

@@ -42,9 +42,11 @@ from admitlens.plans.count_files import (
 )
 from admitlens.sources.admissions import load_admissions
 from admitlens.sources.tables import read_table
+from admitlens.workspace import fresh_dir
 
 NUM_TREES = 150
 MAX_DEPTH = 8
+COHORT_MIN_GAIN = 0.05
 MODEL_SEED = 42
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.8
@@ -139,7 +141,9 @@ def _max_bins(features: PipelineModel) -> int:
     return max(MIN_BINS, widest + 1)
 
 
-def forest(max_bins: int, weight_col: str | None = None, bootstrap: bool = True) -> RandomForestClassifier:
+def forest(
+    max_bins: int, weight_col: str | None = None, bootstrap: bool = True, min_info_gain: float = 0.0
+) -> RandomForestClassifier:
     """The eligibility forest: 150 trees at most 8 deep, seed 42, other settings MLlib's defaults.
 
     The indexed region and area columns are categorical features, so the bin
@@ -153,6 +157,7 @@ def forest(max_bins: int, weight_col: str | None = None, bootstrap: bool = True)
         seed=MODEL_SEED,
         maxBins=max_bins,
         bootstrap=bootstrap,
+        minInfoGain=min_info_gain,
     )
     if weight_col:
         forest_.setWeightCol(weight_col)
@@ -173,11 +178,19 @@ class AidModel:
 
 
 def train_cohort_model(cohorts_with_split: DataFrame) -> AidModel:
-    """Index labels over all decided cohorts, then fit the forest on the training cohorts."""
+    """Index labels over all decided cohorts, then fit the forest on the training cohorts.
+
+    Bootstrapping goes by row position, so the rows are put in the order of
+    their cohort fields first: the same cohorts give the same forest however
+    they were stored.  Most combinations of region, area and risk occur once per
+    answer, so splits must gain at least ``COHORT_MIN_GAIN``; smaller gains only
+    memorise which of the two answers was held out.
+    """
     inputs = model_inputs(cohorts_with_split)
     features = fit_features(inputs, FEATURE_COLUMNS)
     train = features.transform(inputs.where(F.col("is_train"))).coalesce(TRAINING_PARTITIONS)
-    return AidModel(features, forest(_max_bins(features)).fit(train))
+    ordered = train.sortWithinPartitions(*COHORT_FIELDS)
+    return AidModel(features, forest(_max_bins(features), min_info_gain=COHORT_MIN_GAIN).fit(ordered))
 
 
 @dataclass
@@ -238,11 +251,15 @@ def predict_admissions(admissions: DataFrame) -> DataFrame:
     rows = admission_model_rows(admissions)
     columns = ["RegionIndex", "AreaIndex", "Risk_Score"]
     features = fit_features(rows, columns)
-    weighted = (
+    counted = (
         features.transform(rows.where(F.col("is_train")))
         .groupBy("features", "label")
         .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-        .coalesce(TRAINING_PARTITIONS)
+    )
+    # Written first, so that the aggregation keeps its own partitions.
+    weighted = (
+        materialize(counted, "weighted_features").coalesce(TRAINING_PARTITIONS)
+        .sortWithinPartitions(vector_to_array("features"), "label")
     )
     model = AidModel(features, forest(_max_bins(features), weight_col="weight", bootstrap=False).fit(weighted))
     return model.predict(rows.where(~F.col("is_train"))).select("admission_id", "Aid_Eligible", "Predicted_Aid")
@@ -310,7 +327,8 @@ def confusion_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_aid_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on the training cohorts; one row per tree of the fitted model."""
-    model = train_cohort_model(keyed_split(_count_file_cohorts(spark, data_dir), TRAIN_SHARE, SPLIT_SEED))
+    split = keyed_split(_count_file_cohorts(spark, data_dir), TRAIN_SHARE, SPLIT_SEED)
+    model = train_cohort_model(materialize(split, "cohort_split"))
     rows = forest_summary(model.forest)
     return spark.createDataFrame(rows, "tree int, weight double, depth int, num_nodes int")
 
@@ -320,9 +338,17 @@ def predict_cohort_aid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_cohort_model(_count_file_cohorts(spark, data_dir)).predictions
 
 
+def write_model_report(report: ModelReport, folder: str) -> None:
+    """Write the held-out predictions, metrics, classification report and confusion matrix below ``folder``."""
+    for name in ("predictions", "metrics", "classification_report", "confusion_matrix"):
+        getattr(report, name).write.parquet(f"{folder}/{name}")
+
+
 def aid_model_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split sizes and held-out metrics of the cohort eligibility forest."""
-    return evaluate_cohort_model(_count_file_cohorts(spark, data_dir)).metrics
+    """Split sizes and held-out metrics of the cohort eligibility forest; all its tables are written too."""
+    folder = fresh_dir(spark, "aid_model_report")
+    write_model_report(evaluate_cohort_model(_count_file_cohorts(spark, data_dir)), folder)
+    return spark.read.parquet(f"{folder}/metrics")
 
 
 def admission_cohort_aid_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,11 +50,11 @@ def merge_counts(lines: DataFrame) -> DataFrame:
     where: Column = F.col("file_name")
     if "line_no" in lines.columns:
         where = F.concat(where, F.lit(":"), F.col("line_no").cast("string"))
-    checked = F.when(well_formed, count).otherwise(
-        F.raise_error(F.concat(F.lit("malformed count line at "), where, F.lit(": "), F.col("line")))
-    )
+    failure = F.raise_error(F.concat(F.lit("malformed count line at "), where, F.lit(": "), F.col("line")))
+    # The key carries the check: it is read even when a caller uses no total.
+    key = F.when(well_formed, F.get(parts, 0)).otherwise(failure)
     return (
-        lines.select(F.get(parts, 0).alias("CompositeKey"), checked.alias("_count"))
+        lines.select(key.alias("CompositeKey"), count.alias("_count"))
         .groupBy("CompositeKey")
         .agg(F.sum("_count").alias("Total_Patients"))
     )
@@ -72,7 +72,7 @@ def decode_counts(lines: DataFrame) -> DataFrame:
     """
     tab = F.instr(F.col("line"), "\t")
     key = F.substring(F.col("line"), F.lit(1), tab - 1)
-    rest = F.substring(F.col("line"), tab + 1, F.lit(1 << 30))
+    rest = F.substr(F.col("line"), tab + 1)
     count_text = F.regexp_replace(F.substring_index(rest, "\t", 1), rf"^{SPACE_CLASS}+|{SPACE_CLASS}+$", "")
     count = F.when(count_text.rlike(INTEGER_TEXT), count_text.try_cast("bigint"))
     keep = [c for c in ("file_name", "line_no") if c in lines.columns]

@@ -44,5 +44,5 @@ def parse_written_counts(lines: DataFrame) -> DataFrame:
     at = F.expr("length(line) - locate('\t', reverse(line))")
     return lines.select(
         F.substring(F.col("line"), F.lit(1), at).alias("CompositeKey"),
-        F.substring(F.col("line"), at + 2, F.lit(1 << 30)).cast("bigint").alias("Total_Patients"),
+        F.substr(F.col("line"), at + 2).cast("bigint").alias("Total_Patients"),
     )

@@ -25,6 +25,8 @@ HEADER_ELIGIBILITY = "Eligible_For_Financial_Aid"
 
 MIN_FIELDS = 6
 
+RECORD_ID = r"^R[0-9]+\z"
+
 
 def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
@@ -67,20 +69,21 @@ def record_fields(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...
 def export_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Every data record of ``lines`` as the export's 21 text cells.
 
-    Records are kept by the rules of :func:`record_fields`.  Cells are bound
-    from the end when a record has 21 fields or more (an extra leading record
-    id is skipped), and from the start when it is shorter (a record missing
-    its last fields leaves them NULL).  Cells are not parsed here.
+    Records are kept by the rules of :func:`record_fields`.  A leading record id
+    (``R`` and digits) is skipped, as are other extra fields at the start of a
+    record of more than 21 fields; a record missing its last fields leaves them
+    NULL.  The carriage return that ends a line is not part of its last cell.
+    Cells are not parsed here.
     """
     from admitlens.sources.admissions import ADMISSION_CELLS
 
     width = len(ADMISSION_CELLS)
-    fields = split_csv_fields(F.col(line_col))
+    fields = split_csv_fields(F.regexp_replace(F.col(line_col), r"\r\z", ""))
     with_fields = lines.select(*keep, fields.alias("_fields"))
     f = F.col("_fields")
     header = (F.element_at(f, -6) == HEADER_REGION) & (F.element_at(f, -2) == HEADER_ELIGIBILITY)
     kept = with_fields.where((F.size(f) >= MIN_FIELDS) & ~header)
-    offset = F.greatest(F.size(f) - width, F.lit(0))
+    offset = F.when(F.get(f, 0).rlike(RECORD_ID), 1).otherwise(F.greatest(F.size(f) - width, F.lit(0)))
     return kept.select(*keep, *[F.get(f, offset + i).alias(name) for i, name in enumerate(ADMISSION_CELLS)])
 
 

@@ -170,3 +170,23 @@ def test_admission_cohort_model_counts_and_metrics(spark):
     preds = [(r.Aid_Eligible, r.Predicted_Aid) for r in report.predictions.collect()]
     assert len(preds) == row.n_test
     assert row.accuracy == pytest.approx(sum(1 for t, p in preds if t == p) / len(preds))
+
+
+def test_model_does_not_depend_on_row_order_and_delivers_its_tables(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from admitlens.plans import aid_model as am
+
+    rows = [(f"r{i}", a, k, y, (i * 37 + len(k)) % 90 + 1) for i in range(170) for a in ("Rural", "Urban")
+            for k in ("Low", "High") for y in ("Yes", "No") if y == "Yes" or (i + len(a + k)) % 5 < 3]
+    cohorts = spark.createDataFrame(rows, "Region string, Area_Type string, Emergency_Risk string, Aid_Eligible string, Total_Patients bigint")
+    report = am.evaluate_cohort_model(cohorts)
+    other = am.evaluate_cohort_model(cohorts.repartition(5, "Total_Patients").orderBy(F.desc("Total_Patients")))
+    first, second = (sorted(map(tuple, r.predictions.collect())) for r in (report, other))
+    assert first == second
+    am.write_model_report(report, f"{scratch}/report")
+    metrics = spark.read.parquet(f"{scratch}/report/metrics").first()
+    truth = [r[3] for r in first]
+    assert len(first) >= 200 and metrics["accuracy"] >= max(truth.count("Yes"), truth.count("No")) / len(truth) - 0.05
+    assert spark.read.parquet(f"{scratch}/report/confusion_matrix").agg(F.sum("count")).first()[0] == len(first)
+    assert spark.read.parquet(f"{scratch}/report/classification_report").count() == 5

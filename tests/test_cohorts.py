@@ -109,6 +109,10 @@ def test_merge_sums_and_rejects_malformed(spark):
     bad = good.union(spark.createDataFrame([("h", 1, "c\t1\t2")], good.schema))
     with pytest.raises(Exception, match="malformed count line"):
         cf.merge_counts(bad).collect()
+    with pytest.raises(Exception, match="malformed count line"):
+        cf.merge_counts(bad).count()
+    with pytest.raises(Exception, match="malformed count line"):
+        cf.merge_counts(bad).select("CompositeKey").collect()
 
 
 def test_merge_of_merges_is_the_merge(spark):

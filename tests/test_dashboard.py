@@ -119,3 +119,13 @@ def test_named_results_match_the_bundle(spark):
     bundle = d.analysis_bundle(adm)
     for name, df in results.items():
         assert df.count() == bundle.where(F.col("analysis") == name).count(), name
+
+
+def test_length_of_stay_counts_impossible_and_undated_stays(spark):
+    from admitlens.plans.dashboard import length_of_stay
+
+    rows = [("Flu", "2024-01-01", "2024-01-04"), ("Flu", "2024-01-01", "2024-01-01"), ("Flu", "2024-01-02", "2024-01-01"),
+            ("Flu", "2024-01-02", "2024/01/03"), (None, None, "2024-01-03")]
+    table = spark.createDataFrame(rows, "medical_condition string, a string, discharge_date string").selectExpr("*", "to_date(a) AS admission_date")
+    got = sorted(map(tuple, length_of_stay(table).collect()), key=str)
+    assert got == [("Flu", 2, 1.5, 3, 1, 1), (None, 0, None, None, 0, 1)]

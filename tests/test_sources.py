@@ -75,3 +75,13 @@ def test_export_admissions_count_the_kept_records(spark):
     lines = read_table(spark, folder, "admission_lines")
     assert d.export_admissions_job(spark, folder).count() == record_fields(lines).count()
     assert d.export_admissions_job(spark, folder).where(F.col("age").isNotNull()).count() > 0
+
+
+def test_export_records_skip_the_id_and_the_line_end(spark):
+    # Made-up records: an id in front with the last field missing, and a line that ends in a carriage return.
+    cells = [f"c{i}" for i in range(21)]
+    rows = [("f", 1, ",".join(["R00000007000018", *cells[:20]])), ("f", 2, ",".join(cells) + "\r"), ("f", 3, ",".join(["R1", *cells]) + "\r")]
+    got = {r.line_no: r for r in export_records(spark.createDataFrame(rows, "file_name string, line_no bigint, line string")).collect()}
+    assert (got[1]["name"], got[1]["eligible_for_financial_aid"], got[1]["income_bracket"]) == ("c0", "c19", None)
+    assert (got[2]["name"], got[2]["income_bracket"]) == ("c0", "c20")
+    assert (got[3]["name"], got[3]["income_bracket"]) == ("c0", "c20")

@@ -147,3 +147,17 @@ def test_live_summary_keeps_running_until_stopped(spark, scratch):
         query.stop()
     row = tl.current_reports(spark, table).first()
     assert row.series_id == "a" and row.duration_seconds == 8.0
+
+
+def test_sample_day_is_the_utc_day_in_any_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from admitlens.streaming.telemetry import utc_day
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert str(spark.range(1).select(utc_day(F.timestamp_seconds(F.lit(86_399 + 86_400)))).first()[0]) == "1970-01-02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
