@@ -76,19 +76,19 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     name, and only files of finished tasks are in the index.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    described = pages.where("id IS NOT NULL").select("id", "url", "html", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
-    repeated = (
-        described.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest").agg(F.max("id").alias("original"), F.count("*").alias("n"))
-        .where("n > 1").drop("n")
-    )
-    records = described.join(repeated, "digest", "left").select(
-        capture_key(F.col("url")).alias("key"), "id", "url", "html", "digest", "size", F.when(F.col("original") != F.col("id"), F.col("original")).alias("refers_to")
+    keyed = pages.where("id IS NOT NULL").select(
+        capture_key(F.col("url")).alias("key"), "id", "url", "html", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size")
     )
+    large = keyed.where(F.col("size") >= LEAST_SHARED_BYTES).select("key", "id", "digest")
+    repeated = large.groupBy("digest").agg(F.max("id").alias("original"), F.min("id").alias("first")).where("first < original").drop("first")
+    # Revisits are notes that sort right before their capture, so pages are shuffled once, with no join.
+    revisits = large.join(repeated, "digest").where("id < original").select("key", "id", F.col("original").alias("refers_to"))
+    records = keyed.unionByName(revisits, allowMissingColumns=True)
     files, root = _folder(folder)
     files.create_dir(root, recursive=True)
 
     def write(batches):
-        archive, offset, captures = f"{uuid.uuid4().hex}.warc.gz", 0, []
+        archive, offset, captures, note = f"{uuid.uuid4().hex}.warc.gz", 0, [], None
         place, top = _folder(folder)
         blocks: list[dict] = []
 
@@ -103,9 +103,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         with place.open_output_stream(f"{top}/{archive}", compression=None) as out:
             for batch in (b for part in ([first_batch], batches) for b in part):
                 for row in batch.to_pylist():
-                    again = row["refers_to"] is not None
+                    if row["refers_to"] is not None:
+                        note = row
+                        continue
+                    again = note is not None and (note["key"], note["id"]) == (row["key"], row["id"])
                     body = b"" if again else (row["html"] or "").encode()
-                    record = warc_record("revisit" if again else "response", row["url"] or "", date, str(row["id"]), row["digest"], body, row["refers_to"], row["size"])
+                    record = warc_record("revisit" if again else "response", row["url"] or "", date, str(row["id"]), row["digest"], body, note["refers_to"] if again else None, row["size"])
                     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
                     member = packer.compress(record) + packer.flush()
                     out.write(member)
@@ -117,7 +120,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             close_block()
         yield from pa.Table.from_pylist(blocks, schema=pa.schema([("archive", pa.string()), ("block", pa.int64()), ("key", pa.string()), ("id", pa.int64()), ("captures", pa.binary())])).to_batches()
 
-    ordered = records.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+    ordered = records.repartitionByRange("key", "id").sortWithinPartitions("key", "id", F.desc_nulls_last("refers_to"))
     return stored(ordered.mapInArrow(write, "archive string, block long, key string, id long, captures binary"), "capture_index")
 
 
