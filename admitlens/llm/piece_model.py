@@ -39,13 +39,6 @@ class PieceModel:
         self.unknown = next((i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN), 0)
         if any(SPACE in name.lstrip(SPACE) for name in self.ids):
             raise ValueError("pieces that span words are not supported")
-        #: Trie of the pieces read backwards; a piece's end state holds the piece and its score under "".
-        self.endings: dict = {}
-        for piece, number in self.ids.items():
-            state = self.endings
-            for character in reversed(piece):
-                state = state.setdefault(character, {})
-            state[""] = (piece, self.scores[number])
         self.lowest = min((self.scores[i] for i in self.ids.values()), default=0.0) - 10
         self._splits: dict[str, tuple[str, str, float] | None] = {}
         self._fits: dict[tuple[str, str], bool] = {}
@@ -60,6 +53,28 @@ class PieceModel:
     def words(self, text: str) -> list[str]:
         return WORD.findall(self.normalise(text))
 
+    def endings(self) -> dict:
+        """Trie of the pieces read backwards; a piece's end state holds the piece and its score under ``""``."""
+        trie: dict = {}
+        for piece, number in self.ids.items():
+            state = trie
+            for character in reversed(piece):
+                state = state.setdefault(character, {})
+            state[""] = (piece, self.scores[number])
+        return trie
+
+    def written(self) -> list[bytes]:
+        """What every id stands for in a text."""
+        found = [name.replace(SPACE, " ").encode() if name in self.ids else b"" for name in self.names]
+        for value, number in self.bytes.items():
+            found[number] = bytes([value])
+        return found
+
+    def denormalise(self, written: bytes) -> str:
+        """The text behind its written pieces."""
+        text = written.decode(errors="replace")
+        return text[1:] if self.spec.add_dummy_prefix and text[:1] == " " else text
+
     def split(self, piece: str) -> tuple[str, str, float] | None:
         """The last merge that makes ``piece`` from its characters and that merge's turn; None if merging never makes it."""
         known = self._splits.get(piece, False)

@@ -15,11 +15,13 @@ import gc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from admitlens.llm.piece_model import SPACE, PieceModel
+from admitlens.llm.piece_model import PieceModel
 
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
+DECODED_ROWS = 500
 CHUNK_CHARS = 2_000_000
 
 
@@ -35,25 +37,23 @@ class Transducer:
             for character in piece:
                 state = state.setdefault(character, {})
             state[""] = (piece, 0.0 if self.model.merges else -self.model.scores[number], _ids([number]))
-        self.written = [name.replace(SPACE, " ").encode() if name in self.model.ids else b"" for name in self.model.names]
-        for value, number in self.model.bytes.items():
-            self.written[number] = bytes([value])
 
     def shortest_paths(self, words: list[str]) -> list[bytes]:
         """The cheapest path of each of the sorted ``words``.
 
         The words are composed as one trie: the states reached by a prefix, and its
-        shortest path, serve all words that begin with it.
+        shortest path, serve all words that begin with it.  States that no later
+        word needs are let go at once, so a very long word takes little memory.
         """
         start, model, fits = self.start, self.model, self.model.fits
-        # Per length of prefix: cheapest path (cost, last piece, ids) and the states still reading.
-        paths, reading, found, before = [(0.0, "", b"")], [[(start, 0)]], [], ""
-        for word in words:
-            shared, limit = 0, min(len(word), len(before))
-            while shared < limit and word[shared] == before[shared]:
-                shared += 1
+        # Per length of prefix: cheapest path (cost, last piece, where that begins, its ids) and the states still reading.
+        paths, reading, found, shared = [(0.0, "", 0, b"")], [[(start, 0)]], [], 0
+        for word, following in zip(words, [*words[1:], ""], strict=True):
             del paths[shared + 1 :], reading[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
+            done, shared, limit = shared, 0, min(len(word), len(following))
+            while shared < limit and word[shared] == following[shared]:
+                shared += 1
+            for end in range(done + 1, len(word) + 1):
                 character, onward, best = word[end - 1], [], None
                 for state, begin in reading[end - 1]:
                     state = state.get(character)
@@ -62,33 +62,35 @@ class Transducer:
                     onward.append((state, begin))
                     final = state.get("")
                     if final is not None:
-                        cost, last, numbers = paths[begin]
+                        cost, last, _, _ = paths[begin]
                         if (best is None or cost + final[1] < best[0]) and fits(last, final[0]):
-                            best = (cost + final[1], final[0], numbers + final[2])
+                            best = (cost + final[1], final[0], begin, final[2])
                 if character not in model.ids:
-                    cost, _, numbers = paths[end - 1]
-                    if best is None or cost - model.lowest < best[0]:
-                        best = (cost - model.lowest, character, numbers + _ids(model.fallback(character)))
+                    cost = paths[end - 1][0] - model.lowest
+                    if best is None or cost < best[0]:
+                        best = (cost, character, end - 1, _ids(model.fallback(character)))
                 onward.append((start, end))
                 paths.append(best)
                 reading.append(onward)
-            found.append(paths[-1][2])
-            before = word
+                if end - 1 > shared:
+                    reading[end - 1] = None
+            numbers, end = [], len(word)
+            while end:
+                _, _, end, own = paths[end]
+                numbers.append(own)
+            found.append(b"".join(reversed(numbers)))
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, as int32 bytes; words not met before are composed together."""
         split = [self.model.words(text) for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        fresh = sorted(set().union(*split).difference(self.known))
+        met = set().union(*split)
+        if len(self.known) > KNOWN_WORDS:  # words in use stay, which spares the frequent ones
+            self.known = {word: self.known[word] for word in met.intersection(self.known)}
+        fresh = sorted(met.difference(self.known))
         self.known.update(zip(fresh, self.shortest_paths(fresh), strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
-    def decode(self, numbers: list[int]) -> str:
-        text = b"".join(map(self.written.__getitem__, numbers)).decode(errors="replace")
-        return text[1:] if self.model.spec.add_dummy_prefix and text[:1] == " " else text
-
 
 def _ids(numbers: list[int]) -> bytes:
     return np.array(numbers, dtype=np.int32).tobytes()
@@ -129,9 +131,15 @@ def decode_texts(encoded: DataFrame, model_file: bytes) -> DataFrame:
     kinds = {f.name: f.dataType.simpleString() for f in encoded.schema}
 
     def decode(batches):
-        machine = Transducer(model_file)
+        model = PieceModel(model_file)
+        written = pa.array(model.written(), pa.binary())
         for batch in batches:
-            texts = [machine.decode(numbers.as_py() or []) for numbers in batch.column("token_ids")]
+            column, texts = batch.column("token_ids"), []
+            for at in range(0, len(column), DECODED_ROWS):
+                numbers = pc.fill_null(column.slice(at, DECODED_ROWS), [])
+                bounds = np.append(0, np.cumsum(pc.list_value_length(numbers).to_numpy(zero_copy_only=False)))
+                pieces = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), written.take(numbers.flatten()))
+                texts += [model.denormalise(text.as_py()) for text in pc.binary_join(pieces, b"")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, ", ".join(f"`{k}` {v}" for k, v in kinds.items()) + ", decoded string")

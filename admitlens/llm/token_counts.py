@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from admitlens.llm.piece_model import PieceModel
 
 CHUNK_CHARS = 2_000_000
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 
 
-def trie_counts(model: PieceModel, words: list[str]) -> list[int]:
-    """Token count of each of the sorted, distinct ``words``."""
-    fits, endings = model.fits, model.endings
+def trie_counts(model: PieceModel, endings: dict, words: list[str]) -> list[int]:
+    """Token count of each of the sorted, distinct ``words``; ``endings`` is the model's trie of reversed pieces."""
+    fits = model.fits
     # One state per trie node on the way to the current word: score, tokens, last piece.
     path: list[tuple[float, int, str]] = [(0.0, 0, "")]
     counts, before = [], ""
@@ -66,6 +66,7 @@ def token_counts(documents: DataFrame, model_file: bytes) -> DataFrame:
     def count(batches):
         gc.disable()  # words and states form no cycles, and the collector's scans would grow with the known words
         model, known = PieceModel(model_file), {}
+        endings = model.endings()
         for batch in batches:
             texts, n_pretokens, n_tokens, at = batch.column(1), [], [], 0
             while at < len(texts):
@@ -73,10 +74,11 @@ def token_counts(documents: DataFrame, model_file: bytes) -> DataFrame:
                 while at < len(texts) and size < CHUNK_CHARS:
                     chunk.append(model.words(texts[at].as_py() or ""))
                     size, at = size + sum(map(len, chunk[-1])), at + 1
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
-                fresh = sorted(set().union(*chunk).difference(known))
-                known.update(zip(fresh, trie_counts(model, fresh), strict=True))
+                met = set().union(*chunk)
+                if len(known) > KNOWN_WORDS:  # words in use stay, which spares the frequent ones
+                    known = {word: known[word] for word in met.intersection(known)}
+                fresh = sorted(met.difference(known))
+                known.update(zip(fresh, trie_counts(model, endings, fresh), strict=True))
                 n_pretokens += map(len, chunk)
                 n_tokens += (sum(map(known.__getitem__, words)) for words in chunk)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_pretokens, pa.int64()), pa.array(n_tokens, pa.int64())], names=["id", "n_pretokens", "n_tokens"])
