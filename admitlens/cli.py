@@ -3,6 +3,8 @@
     python -m admitlens list
     python -m admitlens run cohort_report /data/hospital --output /out/cohort_report
     python -m admitlens run performance_report /data/hospital --show 20
+    python -m admitlens files export-dashboard /in/exports --output /out/dashboard
+    python -m admitlens files cohort-dashboard /in/counts --top 20 --show 20
     python -m admitlens stream live-summary --landing L --table T --checkpoint C [--keep-running]
 
 Batch results are written as Parquet (``--output``, a new folder) or printed
@@ -12,12 +14,17 @@ Batch results are written as Parquet (``--output``, a new folder) or printed
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from admitlens.jobs import BATCH_JOBS
+from admitlens.plans import aid_model, count_files, dashboard
+from admitlens.sources.count_files import read_count_lines
+from admitlens.sources.export_lines import read_export_files
 from admitlens.streaming import cohort_counts, telemetry
+from admitlens.workspace import fresh_dir
 
 STREAMS = {
     "cohort-counts": cohort_counts.start,
@@ -33,9 +40,14 @@ def _parser() -> argparse.ArgumentParser:
     run = sub.add_parser("run", help="run one batch job over a folder of tables")
     run.add_argument("job", choices=sorted(BATCH_JOBS))
     run.add_argument("data_dir", help="folder holding <table>.parquet tables")
-    target = run.add_mutually_exclusive_group(required=True)
-    target.add_argument("--output", help="new folder for the result, written as Parquet")
-    target.add_argument("--show", type=int, metavar="ROWS", help="print the first ROWS rows")
+    files = sub.add_parser("files", help="run a dashboard straight on a folder of files")
+    files.add_argument("job", choices=["export-dashboard", "cohort-dashboard"])
+    files.add_argument("path", help="CSV exports, or KEY<TAB>COUNT files for the cohort dashboard")
+    files.add_argument("--top", type=int, default=10, metavar="N", help="cohorts to rank")
+    for command in (run, files):
+        target = command.add_mutually_exclusive_group(required=True)
+        target.add_argument("--output", help="new folder for the result, written as Parquet")
+        target.add_argument("--show", type=int, metavar="ROWS", help="print the first ROWS rows")
     stream = sub.add_parser("stream", help="start an incremental job")
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("--landing", required=True, help="folder new input files arrive in")
@@ -46,14 +58,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _from_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.job == "export-dashboard":
+        return dashboard.export_file_dashboard(read_export_files(spark, args.path))
+    decoded = count_files.decode_counts(read_count_lines(spark, args.path))
+    folder = fresh_dir(spark, "cohort_dashboard")
+    logging.getLogger("admitlens").info("model report written below %s", folder)
+    return aid_model.write_cohort_dashboard(decoded, folder, args.top)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(BATCH_JOBS)))
         return 0
     spark = SparkSession.builder.appName(f"admitlens-{getattr(args, 'job', None) or args.name}").getOrCreate()
-    if args.command == "run":
-        result = BATCH_JOBS[args.job](spark, args.data_dir)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("admitlens").setLevel(logging.INFO)  # row counts and folders written
+    if args.command in ("run", "files"):
+        result = BATCH_JOBS[args.job](spark, args.data_dir) if args.command == "run" else _from_files(spark, args)
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
         else:

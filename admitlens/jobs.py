@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from admitlens.plans import aid_model, cohorts, count_files, dashboard, heatmaps, telemetry
+from admitlens.plans import aid_model, cleaning, cohorts, count_files, dashboard, heatmaps, host_usage, occupancy, telemetry
 
 BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "admissions_load_prepare": dashboard.admissions_load_prepare_job,
@@ -22,6 +22,12 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "analysis_preview": dashboard.analysis_preview_job,
     "export_admissions": dashboard.export_admissions_job,
     "length_of_stay_by_condition": dashboard.length_of_stay_by_condition_job,
+    "clean_admissions": cleaning.clean_admissions_job,
+    "hospital_occupancy": occupancy.hospital_occupancy_job,
+    "hourly_host_usage": host_usage.hourly_host_usage_job,
+    "export_file_dashboard": dashboard.export_file_dashboard_job,
+    "count_file_dashboard": aid_model.count_file_dashboard_job,
+    "pending_aid_predictions": aid_model.pending_aid_predictions_job,
     "region_area_matrix": heatmaps.region_area_matrix_job,
     "condition_region_matrix": heatmaps.condition_region_matrix_job,
     "risk_region_matrix": heatmaps.risk_region_matrix_job,

@@ -55,14 +55,19 @@ BOX_METRICS = ("cpu_percent", "system_memory_percent")
 NORMALIZED_COLUMNS = ["series_id", "seq", "ts", "elapsed_s", "cpu_percent", "system_memory_percent", *SERIES_METRICS[2:]]
 
 
-def first_receipts(samples: DataFrame) -> DataFrame:
+def first_receipts(samples: DataFrame, values: tuple[str, ...] | None = None) -> DataFrame:
     """One row per ``(series_id, seq)``: the copy with the smallest ``received_at``.
 
     Copies received at the same instant are told apart by their values (the
     smallest row, NULL before any value), so the choice is repeatable.  The
     aggregate is keyed by sample, so a hot host's samples spread over all
-    partitions because ``seq`` is part of the key.
+    partitions because ``seq`` is part of the key.  ``values`` names the columns
+    to keep (default: all), and only these are read.
     """
+    if values is not None:
+        samples = samples.select("series_id", "seq", "received_at", *values)
+    # Few samples repeat, so rows are placed first and then sorted and grouped once.
+    samples = samples.repartition("series_id", "seq")
     others = [c for c in samples.columns if c not in ("series_id", "seq", "received_at")]
     first = F.min(F.struct(F.col("received_at"), *[F.col(c) for c in others])).alias("_first")
     picked = samples.groupBy("series_id", "seq").agg(first)

@@ -32,7 +32,8 @@ from admitlens.functions.keys import pack_key
 from admitlens.functions.labels import aid_label, decided_cell, is_decided, risk_score
 from admitlens.operators import evaluation as ev
 from admitlens.operators.lookup import materialize
-from admitlens.plans.cohorts import COHORT_FIELDS, cohort_counts
+from admitlens.operators.ranking import rank_with_share
+from admitlens.plans.cohorts import COHORT_FIELDS, TOP_COHORTS, cohort_counts
 from admitlens.plans.count_files import (
     DECODED_CTE,
     decided_cohort_totals,
@@ -51,6 +52,7 @@ MODEL_SEED = 42
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.8
 MIN_BINS = 32
+PENDING = "Pending"
 # Training tables hold one row per cohort or per feature combination, so they
 # are small by construction; one partition spares the forest's per-level jobs
 # hundreds of empty tasks.
@@ -249,10 +251,33 @@ def predict_admissions(admissions: DataFrame) -> DataFrame:
     large-sample limit of bootstrapping the individual rows.
     """
     rows = admission_model_rows(admissions)
-    columns = ["RegionIndex", "AreaIndex", "Risk_Score"]
-    features = fit_features(rows, columns)
+    model = train_admission_model(rows, rows.where(F.col("is_train")))
+    return model.predict(rows.where(~F.col("is_train"))).select("admission_id", "Aid_Eligible", "Predicted_Aid")
+
+
+def predict_pending(admissions: DataFrame) -> DataFrame:
+    """Predict the eligibility of every pending admission, learning from all decided ones.
+
+    A region or area type that no decided admission has counts as missing.
+    """
+    decided = admission_model_rows(admissions)
+    pending = admissions.where(F.col("eligible_for_financial_aid") == PENDING).select(
+        "admission_id",
+        F.col("region").alias("Region"),
+        F.col("area_type").alias("Area_Type"),
+        "emergency_risk",
+        risk_score(F.col("emergency_risk")).alias("Risk_Score"),
+    )
+    return train_admission_model(decided, decided).predict(pending).select(
+        "admission_id", F.col("Region").alias("region"), F.col("Area_Type").alias("area_type"), "emergency_risk", "Predicted_Aid"
+    )
+
+
+def train_admission_model(rows: DataFrame, train: DataFrame) -> AidModel:
+    """Number the labels of ``rows`` and fit the forest on ``train``, both from :func:`admission_model_rows`."""
+    features = fit_features(rows, ["RegionIndex", "AreaIndex", "Risk_Score"])
     counted = (
-        features.transform(rows.where(F.col("is_train")))
+        features.transform(train)
         .groupBy("features", "label")
         .agg(F.count(F.lit(1)).cast("double").alias("weight"))
     )
@@ -261,8 +286,7 @@ def predict_admissions(admissions: DataFrame) -> DataFrame:
         materialize(counted, "weighted_features").coalesce(TRAINING_PARTITIONS)
         .sortWithinPartitions(vector_to_array("features"), "label")
     )
-    model = AidModel(features, forest(_max_bins(features), weight_col="weight", bootstrap=False).fit(weighted))
-    return model.predict(rows.where(~F.col("is_train"))).select("admission_id", "Aid_Eligible", "Predicted_Aid")
+    return AidModel(features, forest(_max_bins(features), weight_col="weight", bootstrap=False).fit(weighted))
 
 
 def train_test_split(
@@ -344,6 +368,41 @@ def write_model_report(report: ModelReport, folder: str) -> None:
         getattr(report, name).write.parquet(f"{folder}/{name}")
 
 
+def cohort_dashboard(decoded: DataFrame, n: int | None = TOP_COHORTS) -> tuple[DataFrame, ModelReport]:
+    """The cohort dashboard: the ``n`` largest decided cohorts (None: all) and the evaluated model.
+
+    ``decoded`` comes from :func:`~admitlens.plans.count_files.decode_counts`.  The
+    ranking carries each region's total within it and, for the cohorts held out of
+    training, the predicted eligibility.  ``n`` has no influence on the model.
+    """
+    cohorts = materialize(decided_cohort_totals(decoded), "decided_cohorts")
+    ranking = rank_with_share(cohorts, "Total_Patients", COHORT_FIELDS, n or max(cohorts.count(), 1))
+    report = evaluate_cohort_model(cohorts)
+    region_total = F.sum("Total_Patients").over(Window.partitionBy("Region"))
+    table = ranking.withColumn("Region_Total", region_total).join(report.predictions.drop("Total_Patients"), COHORT_FIELDS, "left")
+    return table.select("Rank", *COHORT_FIELDS, "Total_Patients", "Cumulative_Pct", "Region_Total", "Predicted_Aid"), report
+
+
+def write_cohort_dashboard(decoded: DataFrame, folder: str, n: int | None = TOP_COHORTS) -> DataFrame:
+    """Write the cohort dashboard's ranking and all tables of its model report below ``folder``; the ranking read back."""
+    table, report = cohort_dashboard(decoded, n)
+    table.write.parquet(f"{folder}/ranking")
+    write_model_report(report, folder)
+    return decoded.sparkSession.read.parquet(f"{folder}/ranking")
+
+
+def count_file_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decided cohort of the count files ranked, with region totals and held-out predictions."""
+    decoded = decode_counts(read_table(spark, data_dir, "cohort_count_lines"))
+    return write_cohort_dashboard(decoded, fresh_dir(spark, "cohort_dashboard"), n=None)
+
+
+def pending_aid_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted eligibility of every admission whose decision is pending."""
+    known = decided_cell() | (F.col("eligible_for_financial_aid") == PENDING)
+    return predict_pending(load_admissions(spark, data_dir, known))
+
+
 def aid_model_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sizes and held-out metrics of the cohort eligibility forest; all its tables are written too."""
     folder = fresh_dir(spark, "aid_model_report")

@@ -14,6 +14,7 @@ from admitlens.operators import samples as s
 from admitlens.operators.lookup import distinct_keys, materialize
 from admitlens.sources.tables import read_table
 
+GAUGES = ("cpu_percent", "system_memory_percent", "process_rss_bytes")
 DASHBOARD_COLUMNS = "series_id string, panel string, item string, position bigint, x double, x_end double, y double, text string"
 
 
@@ -85,12 +86,12 @@ def retained_latest_samples_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def gauge_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: duration and the maximum and mean of CPU, system memory and process memory."""
-    return s.gauge_summary(s.first_receipts(_telemetry(spark, data_dir)))
+    return s.gauge_summary(s.first_receipts(_telemetry(spark, data_dir), ("ts", *GAUGES)))
 
 
 def counter_deltas_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: MB read, written, sent and received over the run (last minus first)."""
-    return s.counter_deltas(s.first_receipts(_telemetry(spark, data_dir)))
+    return s.counter_deltas(s.first_receipts(_telemetry(spark, data_dir), tuple(s.COUNTERS)))
 
 
 def performance_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,23 +112,23 @@ def _hosts(samples: DataFrame) -> int:
 def cpu_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, CPU load in 20 equal-width bins."""
     samples = _telemetry(spark, data_dir)
-    return s.cpu_histogram(s.first_receipts(samples), hosts=_hosts(samples))
+    return s.cpu_histogram(s.first_receipts(samples, ("cpu_percent",)), hosts=_hosts(samples))
 
 
 def minmax_intensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample, CPU, system memory and process memory scaled to [0, 1) within the host."""
     samples = _telemetry(spark, data_dir)
-    return s.minmax_intensity(s.first_receipts(samples), hosts=_hosts(samples))
+    return s.minmax_intensity(s.first_receipts(samples, GAUGES), hosts=_hosts(samples))
 
 
 def box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot figures of CPU and system memory per host."""
-    return s.box_stats(s.first_receipts(_telemetry(spark, data_dir)))
+    return s.box_stats(s.first_receipts(_telemetry(spark, data_dir), s.BOX_METRICS))
 
 
 def approx_box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of CPU and system memory per host, in bounded memory."""
-    return s.approx_box_stats(s.first_receipts(_telemetry(spark, data_dir)))
+    return s.approx_box_stats(s.first_receipts(_telemetry(spark, data_dir), s.BOX_METRICS))
 
 
 def kpi_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

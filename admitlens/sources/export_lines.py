@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admitlens.operators.lookup import materialize
 from admitlens.workspace import require_exists
 
 # One CSV field after a comma: either a quoted field ("" is an escaped quote,
@@ -45,6 +46,21 @@ def split_csv_fields(line: Column) -> Column:
     return F.transform(raw, _unquote)
 
 
+def _with_fields(lines: DataFrame, line: Column, keep: tuple[str, ...]) -> DataFrame:
+    """The ``keep`` columns and each line's fields as ``_fields``.
+
+    The one-row generator is a barrier: without it, filters and columns that use
+    the fields would each split the line again.
+    """
+    return lines.select(*keep, F.explode(F.array(split_csv_fields(line))).alias("_fields"))
+
+
+def _is_header(fields: Column) -> Column:
+    width = F.size(fields)
+    header = (F.get(fields, width - 6) == HEADER_REGION) & (F.get(fields, width - 2) == HEADER_ELIGIBILITY)
+    return F.coalesce(header, F.lit(False))
+
+
 def record_fields(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """The four cohort fields of every data record of ``lines``.
 
@@ -52,11 +68,8 @@ def record_fields(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...
     lines and short records are dropped.  Output columns: ``keep`` columns,
     then ``Region``, ``Area_Type``, ``Emergency_Risk``, ``Aid_Eligible``.
     """
-    fields = split_csv_fields(F.col(line_col))
-    with_fields = lines.select(*keep, fields.alias("_fields"))
     f = F.col("_fields")
-    header = (F.element_at(f, -6) == HEADER_REGION) & (F.element_at(f, -2) == HEADER_ELIGIBILITY)
-    kept = with_fields.where((F.size(f) >= MIN_FIELDS) & ~header)
+    kept = _with_fields(lines, F.col(line_col), keep).where((F.size(f) >= MIN_FIELDS) & ~_is_header(f))
     return kept.select(
         *keep,
         F.element_at(f, -6).alias("Region"),
@@ -66,6 +79,10 @@ def record_fields(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...
     )
 
 
+def _without_return(line: Column) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
+
+
 def export_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Every data record of ``lines`` as the export's 21 text cells.
 
@@ -78,21 +95,46 @@ def export_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
     from admitlens.sources.admissions import ADMISSION_CELLS
 
     width = len(ADMISSION_CELLS)
-    fields = split_csv_fields(F.regexp_replace(F.col(line_col), r"\r\z", ""))
-    with_fields = lines.select(*keep, fields.alias("_fields"))
     f = F.col("_fields")
-    header = (F.element_at(f, -6) == HEADER_REGION) & (F.element_at(f, -2) == HEADER_ELIGIBILITY)
-    kept = with_fields.where((F.size(f) >= MIN_FIELDS) & ~header)
+    kept = _with_fields(lines, _without_return(F.col(line_col)), keep).where((F.size(f) >= MIN_FIELDS) & ~_is_header(f))
     offset = F.when(F.get(f, 0).rlike(RECORD_ID), 1).otherwise(F.greatest(F.size(f) - width, F.lit(0)))
     return kept.select(*keep, *[F.get(f, offset + i).alias(name) for i, name in enumerate(ADMISSION_CELLS)])
 
 
+def named_records(lines: DataFrame) -> DataFrame:
+    """Every record of whole export files as the export's 21 text cells, however short it is.
+
+    A file's first header line (by ``line_no``) says where each cell stands; in a
+    file without one the cells stand in their usual order.  Missing cells are
+    NULL, further ones are ignored.  Empty lines and header lines are no records.
+    """
+    from admitlens.sources.admissions import ADMISSION_CELLS
+
+    f, line = F.col("_fields"), _without_return(F.col("line"))
+    names = F.transform(f, lambda name: F.lower(F.replace(name, F.lit(" "), F.lit("_"))))
+    places = F.array(*[F.array_position(names, F.lit(c)) for c in ADMISSION_CELLS])
+    # Only lines that can be headers are split here; the result has one row per file.
+    headers = (
+        _with_fields(lines.where(F.col("line").contains(HEADER_ELIGIBILITY)), line, ("file_name", "line_no"))
+        .where(_is_header(f))
+        .groupBy("file_name")
+        .agg(F.min_by(places, "line_no").alias("_places"))
+    )
+    records = _with_fields(lines.where(line != ""), line, ("file_name",)).where(~_is_header(f))
+    usual = F.array(*[F.lit(i).cast("bigint") for i in range(1, len(ADMISSION_CELLS) + 1)])
+    placed = records.join(materialize(headers, "file_headers"), "file_name", "left").select(f, F.coalesce("_places", usual).alias("_places"))
+    return placed.select(*[F.get(f, (F.get("_places", i) - 1).cast("int")).alias(c) for i, c in enumerate(ADMISSION_CELLS)])
+
+
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw CSV export files (a file, folder or glob) as ``(file_name, line)``.
+    """Read raw CSV export files (a file, folder or glob) as ``(file_name, line_no, line)``.
 
+    ``line_no`` orders the lines of a file but does not count them: it holds where
+    the line's part of the file begins and a number that rises within the part.
     Lines are split at ``\\n`` only, so a carriage return before it stays part
     of the line, as in the files.
     """
     require_exists(spark, path)
     text = spark.read.option("lineSep", "\n").text(path)
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    order = F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("number"))
+    return text.select(F.col("_metadata.file_path").alias("file_name"), order.alias("line_no"), F.col("value").alias("line"))
