@@ -112,12 +112,28 @@ def normalize(samples: DataFrame, deduped: DataFrame | None = None) -> DataFrame
     )
 
 
-def retain_latest(rows: DataFrame, n: int = RETAINED_SAMPLES) -> DataFrame:
-    """The ``n`` rows with the largest ``seq`` of each host.
+def newest_blocks(rows: DataFrame, n: int, hosts: int) -> DataFrame:
+    """``rows`` without the blocks of ``n`` sample numbers that no newest ``n`` rows of a host can lie in.
 
-    Written as a ranking filter, which Spark plans as a partial top-``n`` per
-    partition before the shuffle and a final one after it.
+    Blocks are counted per host and added up from the newest, so fewer than ``2 * n``
+    rows of a host are left, however many partitions its rows are spread over.
+    ``hosts`` bounds the number of hosts.
     """
+    block = F.coalesce(F.floor(F.col("seq") / n), F.lit(-(2**62)))
+    sizes = rows.groupBy("series_id", block.alias("_block")).agg(F.count(F.lit(1)).alias("_size"))
+    newer = Window.partitionBy("series_id").orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    needed = sizes.withColumn("_newer", F.coalesce(F.sum("_size").over(newer), F.lit(0))).where(F.col("_newer") < n)
+    oldest = needed.groupBy("series_id").agg(F.min("_block").alias("_oldest"))
+    return join_per_key(rows, oldest, ["series_id"], hosts).where(block >= F.col("_oldest")).drop("_oldest")
+
+
+def retain_latest(rows: DataFrame, n: int = RETAINED_SAMPLES, hosts: int | None = None) -> DataFrame:
+    """The ``n`` rows with the largest ``seq`` of each host; no sample may repeat.
+
+    Written as a ranking filter over each host's newest blocks, which Spark plans
+    as a partial top-``n`` per partition before the shuffle and a final one after it.
+    """
+    rows = newest_blocks(rows, n, distinct_keys(rows, ["series_id"]) if hosts is None else hosts)
     newest_first = Window.partitionBy("series_id").orderBy(F.desc("seq"))
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") <= n).drop("_rank")
 
@@ -183,7 +199,7 @@ def performance_report(samples: DataFrame, n: int = RETAINED_SAMPLES, deduped: D
     duration = deduped.groupBy("series_id").agg(
         seconds_between(F.min("ts"), F.max_by("ts", "seq")).alias("duration_seconds")
     )
-    retained = retain_latest(deduped, n).groupBy("series_id").agg(
+    retained = retain_latest(deduped, n, distinct_keys(samples, ["series_id"])).groupBy("series_id").agg(
         _max_or_zero(F.col("cpu_percent")).alias("cpu_max_percent"),
         _mean_or_zero(F.col("cpu_percent")).alias("cpu_avg_percent"),
         _max_or_zero(megabytes(F.col("process_rss_bytes"))).alias("peak_process_memory_mb"),

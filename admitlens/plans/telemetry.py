@@ -81,7 +81,8 @@ def normalized_samples_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retained_latest_samples_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 1,000 normalized samples of every host."""
-    return s.retain_latest(s.normalize(_telemetry(spark, data_dir)))
+    samples = _telemetry(spark, data_dir)
+    return s.retain_latest(s.normalize(samples), hosts=_hosts(samples))
 
 
 def gauge_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,3 +93,10 @@ def test_approximate_quartiles_on_the_hot_host(spark, skewed_dir):
         for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
             ranks = [i + 1 for i, v in enumerate(ordered) if v == q]
             assert ranks and any(abs(rank - p * n) <= 0.01 * n + 1 for rank in ranks)
+
+
+def test_few_rows_of_a_hot_host_reach_the_ranking(spark):
+    rows = spark.range(100_000).select(F.lit("hot").alias("series_id"), (F.col("id") * 3).alias("seq")).repartition(64)
+    left = s.newest_blocks(rows, 1000, hosts=1)
+    assert 1000 <= left.count() < 2000
+    assert left.agg(F.max("seq")).first()[0] == 299_997
