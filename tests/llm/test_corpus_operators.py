@@ -100,7 +100,7 @@ def test_repeated_spans_equal_brute_force(spark):
 def test_pieces_and_counts_equal_the_tokenizer(spark):
     model = queries.piece_model_file()
     reference = sentencepiece.SentencePieceProcessor(model_proto=model)
-    rows = odd_texts() + [(1000, "  two  spaces \t日本語 🙂\n"), (1001, "aaaaaaaaaaaaaaa"), (1002, "<s> <0x0A>")]
+    rows = odd_texts() + [(1000, "  two  spaces \t日本語 🙂\n"), (1001, "aaaaaaaaaaaaaaa"), (1002, "<s> <0x0A>"), (1003, "abcde1" * 5000)]
     want = {i: reference.encode(t or "") for i, t in rows}
     got = decode_texts(encode_texts(frame(spark, rows), model), model).collect()
     assert {r.id: r.token_ids for r in got} == want
@@ -108,6 +108,11 @@ def test_pieces_and_counts_equal_the_tokenizer(spark):
     assert {r.id: r.n_tokens for r in token_counts(frame(spark, rows), model).collect()} == {i: len(x) for i, x in want.items()}
 
 
+def test_missing_token_ids_decode_to_an_empty_text(spark):
+    encoded = spark.createDataFrame([(1, None), (2, [])], "id long, token_ids array<int>")
+    assert [r.decoded for r in decode_texts(encoded, queries.piece_model_file()).collect()] == ["", ""]
+
+
 def test_url_rules_equal_testing_every_rule(spark):
     rng = random.Random(3)
     hosts = [".".join(rng.choices(["a", "b", "a-b", "org", "com", ""], k=rng.randint(1, 4))) for _ in range(60)]
