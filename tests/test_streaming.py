@@ -128,6 +128,7 @@ def test_host_update_folds_chunks_with_bounded_memory():
     frame = pd.DataFrame(rows, columns=[c.split()[0] for c in tl.TELEMETRY_SCHEMA.split(", ")])
     frame["ts_us"] = frame["ts"].astype("int64") // 1000
     frame["received_us"] = frame["received_at"].astype("int64") // 1000
+    frame["earliest_us"] = frame["ts_us"]
     one = list(tl.update_host(("a",), iter([frame]), FakeState()))[0]
     chunks = [frame.iloc[i : i + 97] for i in range(0, len(frame), 97)]
     many = list(tl.update_host(("a",), iter(chunks), FakeState()))[0]
@@ -135,6 +136,26 @@ def test_host_update_folds_chunks_with_bounded_memory():
     assert one["cpu_max_percent"].iloc[0] < 99.0
 
 
+def test_partitions_send_only_each_hosts_newest_samples():
+    """Whatever the batch sizes, a partition passes on first receipts of the newest samples and the earliest time."""
+    import pyarrow as pa
+
+    big = 2**53 + 1  # counters above this are exact only as integers
+    columns = ["series_id", *tl._STATE_FIELDS.values(), "earliest_us"]
+    rows = [("hot", q, q, q + late, 1.0, 2.0, big, None, None, q, q, q) for q in range(3000) for late in (5, 0)]
+    rows += [(host, 7, 70, 70, None, None, None, None, None, None, None, 70) for host in ("cold", None)]
+    types = [pa.string()] + [pa.float64() if "percent" in c else pa.int64() for c in columns[1:]]
+    table = pa.table([pa.array(v, t) for v, t in zip(zip(*rows), types, strict=True)], names=columns)
+    for size, held in ((100, 1500), (10_000, 200_000), (64, 10)):
+        out = pa.Table.from_batches(tl.newest_arrivals(iter(table.to_batches(max_chunksize=size)), 1000, held)).to_pylist()
+        hot = [r for r in out if r["series_id"] == "hot"]
+        assert {r["seq"] for r in hot} >= set(range(2000, 3000))
+        assert {r["process_rss_bytes"] for r in hot} == {big} and min(r["earliest_us"] for r in hot) == 0
+        assert {r["series_id"] for r in out} == {"hot", "cold", None}
+        if held > 2000:
+            assert len(hot) == 1000 and all(r["received_us"] == r["seq"] for r in hot)
+
+
 def test_live_summary_keeps_running_until_stopped(spark, scratch):
     landing, table, checkpoint = (os.path.join(scratch, x) for x in ("landing", "table", "checkpoint"))
     _append(spark, landing, [_sample("a", q) for q in range(5)])
