@@ -123,11 +123,12 @@ def encode_texts(documents: DataFrame, model_file: bytes) -> DataFrame:
 
 
 def decode_texts(encoded: DataFrame, model_file: bytes) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids``.
+    """Add ``decoded``, the text of ``token_ids``, in place of a column so named before.
 
     The result equals the encoded text, but that a space mark (U+2581) comes back
     as a space.  Bytes that form no character become U+FFFD.
     """
+    encoded = encoded.drop("decoded")
     kinds = {f.name: f.dataType.simpleString() for f in encoded.schema}
 
     def decode(batches):

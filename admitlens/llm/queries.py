@@ -24,7 +24,11 @@ def piece_model_file(folder: str | None = None) -> bytes:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").withColumnRenamed("doc_id", "id")
+    return read_table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "source", "text")
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "pages").select(F.col("page_id").alias("id"), "url", "html")
 
 
 def word_count(text: Column) -> Column:
@@ -62,8 +66,7 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the host and path rules."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    pages = read_table(spark, data_dir, "pages").withColumnRenamed("page_id", "id")
-    return url_rules.judge_urls(pages, rules).withColumnRenamed("id", "page_id")
+    return url_rules.judge_urls(_pages(spark, data_dir), rules).withColumnRenamed("id", "page_id")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +96,7 @@ def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, then look up and read back every one."""
-    pages, folder = read_table(spark, data_dir, "pages").withColumnRenamed("page_id", "id"), fresh_dir(spark, "archives")
+    pages, folder = _pages(spark, data_dir), fresh_dir(spark, "archives")
     captures = web_archive.read_captures(pages, web_archive.write_archives(pages, folder), folder)
     return captures.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 

@@ -288,7 +288,8 @@ def remove_repeated_spans(documents: DataFrame, length: int = 50, whole_characte
 
     ``documents`` has ``id`` (long), ``text`` and any other columns, which come
     back unchanged.  Added are ``n_bytes`` of the text, ``n_removed``,
-    ``n_spans`` (maximal removed runs) and ``remaining`` (binary).  Strings are
+    ``n_spans`` (maximal removed runs) and ``remaining`` (binary), in place of
+    columns so named before.  Strings are
     judged on the input, may overlap, and never cross documents.  With
     ``whole_characters`` a character goes only if all its bytes would, so the
     rest stays valid UTF-8.  A null text is empty.  Rows with equal ids take
@@ -299,7 +300,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = 50, whole_characte
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = text_bytes(documents, "text")
     packs, buckets = max(least, -(-size // PACK_BYTES)), max(least, -(-size // BUCKET_BYTES))
-    others = [c for c in documents.columns if c not in ("id", "text")]
+    others = [c for c in documents.columns if c not in ("id", "text", "n_bytes", "n_removed", "n_spans", "remaining")]
     carried = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None).cast("boolean")
     packed = documents.select(F.pmod(F.xxhash64("id", F.substring("text", 1, 64)), F.lit(packs)).alias("pack"), "id", "text", carried.alias("carried"))
     texts = packed.groupBy("pack")

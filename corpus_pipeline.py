@@ -19,37 +19,44 @@ from admitlens.llm.source_mix import mix_sources
 from admitlens.llm.tables import stored
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """What the operators read; further columns of ``docs``, whatever their names, stay out of their way."""
+    return docs.select(F.col("doc_id").alias("id"), "text")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the classifier finds more likely bad than good."""
-    scores = quality_scores(docs.withColumnRenamed("doc_id", "id"), training_labels(spark, data_dir))
+    scores = quality_scores(_texts(docs), training_labels(spark, data_dir))
     return docs.join(scores.where("score < 0.5").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
-    groups = near_duplicates(docs.withColumnRenamed("doc_id", "id"), shingle_words=5, percent=80)
+    groups = near_duplicates(_texts(docs), shingle_words=5, percent=80)
     later = groups.where("id != component_id").select(F.col("id").alias("doc_id"))
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document holds; every document stays, if only with what is left."""
-    cut = remove_repeated_spans(docs.withColumnRenamed("doc_id", "id"), length=50, whole_characters=True)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    cut = remove_repeated_spans(docs.select(F.col("doc_id").alias("id"), "text", others), length=50, whole_characters=True)
     text = F.col("remaining").cast("string")
-    return cut.withColumnRenamed("id", "doc_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*[changed.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def mix_to_source_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take every document as often as the source mix asks for: not at all, once, or repeated."""
     mixed = mix_sources(docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size")))
-    copies = mixed.where("copies > 0").groupBy(F.col("id").alias("doc_id")).agg(F.max("copies").cast("int").alias("copies"))
-    taken = docs.join(copies, "doc_id")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    copies = mixed.where("copies > 0").groupBy("id").agg(F.max("copies").cast("int").alias("copies"))
+    taken = copies.select(F.col("id").alias("doc_id"), F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc_id")
+    return docs.join(taken, "doc_id").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The piece ids of every document taken."""
-    return encode_texts(docs.withColumnRenamed("doc_id", "id"), piece_model_file()).withColumnRenamed("id", "doc_id")
+    return encode_texts(_texts(docs), piece_model_file()).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

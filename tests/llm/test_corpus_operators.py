@@ -10,7 +10,9 @@ import re
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from admitlens.llm import queries
 from admitlens.llm.near_duplicates import near_duplicates
 from admitlens.llm.nearest_vectors import top_k
@@ -204,6 +206,41 @@ def test_top_k_equals_all_products(spark, k):
     assert got == want
 
 
+@pytest.fixture(scope="module")
+def crowded(spark, tmp_path_factory):
+    """The tables with further columns named like those that the operators make themselves."""
+    names = ["id", "copies", "copy", "component_id", "region", "size", "score", "label", "key", "n_bytes", "remaining", "others", "token_ids", "host", "payload", "rank", "kept"]
+    folder = str(tmp_path_factory.mktemp("crowded"))
+    for name in ("documents", "pages", "embeddings", "labels"):
+        table = spark.read.parquet(os.path.join(sf_dir("odd"), f"{name}.parquet"))
+        table.select("*", *[F.lit("x").alias(c) for c in names if c not in table.columns]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", [
+    "document_token_counts", "repeated_span_report", "near_duplicate_report", "page_url_verdicts", "document_quality",
+    "document_mix", "document_pieces", "document_repetition", "archived_pages", "similar_embeddings",
+])
+def test_clashing_column_names_change_nothing(spark, crowded, name):
+    query = getattr(queries, name)
+    got, want = query(spark, crowded), query(spark, sf_dir("odd"))
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_pipeline_keeps_columns_and_encodes_what_is_left(spark, crowded):
+    docs = spark.read.parquet(f"{crowded}/documents.parquet")
+    columns, counts = docs.columns, [docs.count()]
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, crowded).persist()
+        assert docs.columns == columns and docs.where("copy = 'x' AND id = 'x'").count() == docs.count()
+        counts.append(docs.count())
+    assert counts[0] > counts[1] > counts[2] == counts[3] > 0
+    plain = corpus_pipeline.run(spark, sf_dir("odd"))
+    encoded = corpus_pipeline.encode_pieces(spark, docs, crowded)
+    assert sorted(map(str, encoded.collect())) == sorted(map(str, plain.collect()))
+
+
 def test_queries_return_every_row_of_their_tables(spark):
     folder = sf_dir("sf0.001")
     count = spark.read.parquet(os.path.join(folder, "documents.parquet")).count()
