@@ -6,10 +6,12 @@
    share the first ``MIN_DEPTH`` values of an order are candidates; candidates
    joined over all orders form regions.
 3. Within a region of up to ``REGION_DOCS`` documents the full shingle sets are
-   compared.  A larger region is compared deeper: its documents are sorted by
-   their longer labels in ``DEEP_ORDERS`` orders, and each is compared with its
-   neighbours of longest common prefix.  How deep two neighbours agree follows
-   from how dense the region is there; no document is left out.
+   compared.  In a larger region a first pass joins most documents cheaply: they
+   are sorted by their longer labels in ``DEEP_ORDERS`` orders and compared with
+   their neighbours.  Links between the components found so far are then searched
+   exactly: two similar sets share one of their rarest shingles, so only
+   documents that share one with another component are left.  These are
+   compared in full, in pairs of bounded blocks.
 4. Links confirmed on full sets give the components.
 
 With the defaults a pair at similarity 0.85 misses every order with
@@ -33,6 +35,8 @@ ORDERS = 25
 DEEP_ORDERS = 8
 DEEP_LABEL = 16
 REGION_DOCS = 2048
+SAMPLED_DOCS = 4096
+FREQUENT_SHINGLES = 100_000
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, MIN_DEPTH * ORDERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -114,9 +118,46 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return found
 
 
-def _link_table(ids: pa.Array, column: pa.Array, percent: int) -> pa.Table:
+def joining_links(sets: list[np.ndarray], components: np.ndarray, split: int, percent: int) -> list[tuple[int, int]]:
+    """Links that join different ``components`` (a number per set) over a similarity of at least ``percent`` / 100.
+
+    The first ``split`` sets are compared with the others; with 0 all are compared with each other.
+    """
+    sizes, components = np.array([len(s) for s in sets]), components.copy()
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    marked, found = np.zeros(len(codes) + 1, dtype=np.uint8), []
+    for own in range(split or len(sets) - 1):
+        begin = max(own + 1, split)
+        if (components[begin:] == components[own]).all():
+            continue
+        mine = codes[bounds[own] : bounds[own + 1]]
+        marked[mine] = 1
+        common = np.add.reduceat(marked[codes[bounds[begin] :]], bounds[begin:-1] - bounds[begin], dtype=np.int64)
+        marked[mine] = 0
+        linked = 100 * common >= percent * (sizes[own] + sizes[begin:] - common)
+        for other in begin + np.flatnonzero(linked):
+            if components[other] != components[own]:
+                found.append((own, int(other)))
+                components[components == components[other]] = components[own]
+    return found
+
+
+def prefix_lengths(size: int, percent: int) -> tuple[int, int]:
+    """How many of a set's first shingles are sure to meet a similar set, in an order common to all sets.
+
+    Of two similar sets, the first number of the smaller one's shingles and the
+    second number of the larger one's have a shingle in common.
+    """
+    return size + 1 + -2 * percent * size // (100 + percent), size + 1 + -percent * size // 100
+
+
+def _sets(column: pa.Array) -> list[np.ndarray]:
     flat, bounds = column.values.to_numpy(zero_copy_only=False).view(np.uint64), column.offsets.to_numpy()
-    found = spanning_links([flat[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], percent)
+    return [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def _link_table(ids: pa.Array, found: list[tuple[int, int]]) -> pa.Table:
     left, right = ([pair[k] for pair in found] for k in (0, 1))
     return pa.table({"a": ids.take(pa.array(left, pa.int64())), "b": ids.take(pa.array(right, pa.int64()))})
 
@@ -125,8 +166,8 @@ def _plain(column: pa.ChunkedArray) -> pa.Array:
     return pa.concat_arrays(column.chunks) if column.num_chunks != 1 else column.chunk(0)
 
 
-def _dense_links(dense: DataFrame, kind: str, percent: int) -> DataFrame:
-    """Links within regions too large for one comparison, between neighbours in sorted signature orders."""
+def _neighbour_links(dense: DataFrame, kind: str, percent: int) -> DataFrame:
+    """Links within large regions between neighbours in sorted signature orders: most of them, not all."""
 
     def labelled(batches):
         for batch in batches:
@@ -145,7 +186,7 @@ def _dense_links(dense: DataFrame, kind: str, percent: int) -> DataFrame:
             for at in range(0, rows.num_rows, REGION_DOCS // 2):
                 part = rows.slice(at, REGION_DOCS // 2)
                 both = pa.concat_tables([kept, part]) if kept is not None else part
-                yield from _link_table(_plain(both["id"]), _plain(both["shingles"]), percent).to_batches()
+                yield from _link_table(_plain(both["id"]), spanning_links(_sets(_plain(both["shingles"])), percent)).to_batches()
                 kept = part
 
     orders = (
@@ -157,6 +198,90 @@ def _dense_links(dense: DataFrame, kind: str, percent: int) -> DataFrame:
     return ordered.sortWithinPartitions("order", "region", "label", "id").select("id", "shingles").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _open_documents(dense: DataFrame, kind: str, percent: int) -> DataFrame:
+    """Documents of large regions that can have a link to another component: ``id``, ``region``, ``component``.
+
+    Shingles frequent in a sample come last in the common order.  The order decides
+    how many documents are left, never whether a link is found.
+    """
+    sample = dense.where(F.pmod(F.xxhash64("id"), F.lit(-(-dense.count() // SAMPLED_DOCS))) == 0)
+    counted = sample.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    top = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toArrow().sort_by("shingle")
+    frequent, times = np.append(top["shingle"].to_numpy(), np.iinfo(np.int64).max), np.append(top["n"].to_numpy(), 0)
+
+    def begin(batches):
+        for batch in batches:
+            firsts, smaller = [], []
+            for shingles in _sets(batch.column(3)):
+                shingles = shingles.view(np.int64)
+                at = np.searchsorted(frequent, shingles)
+                order = np.lexsort((shingles, np.where(frequent[at] == shingles, times[at], 0)))
+                short, long = prefix_lengths(len(shingles), percent)
+                firsts.append(shingles[order[:long]])
+                smaller.append(short)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(firsts, pa.list_(pa.int64())), pa.array(smaller, pa.int32())], names=["id", "region", "component", "firsts", "short"]
+            )
+
+    begun = dense.select("id", "region", "component", "shingles").mapInArrow(begin, f"id {kind}, region {kind}, component {kind}, firsts array<long>, short int")
+    entries = stored(
+        begun.select("id", "region", "component", "short", F.posexplode("firsts").alias("place", "shingle")).withColumn("early", F.col("place") < F.col("short")).drop("place", "short"),
+        "rare_shingles",
+    )
+    early = F.when(F.col("early"), F.col("component"))
+    met = (
+        entries.groupBy("region", "shingle")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(early).alias("early_low"), F.max(early).alias("early_high"))
+        .where("low < high AND early_low IS NOT NULL").drop("low", "high")
+    )
+    return (
+        entries.join(met, ["region", "shingle"]).where("early OR early_low != component OR early_high != component")
+        .select("id", "region", "component").distinct()
+    )
+
+
+def _joining_links(dense: DataFrame, kind: str, percent: int) -> DataFrame:
+    """All links that join different components within large regions, from comparing blocks of documents in pairs.
+
+    A component larger than a block has blocks of its own, which are not compared with each other.
+    """
+    block_docs = REGION_DOCS // 2
+    documents = stored(_open_documents(dense, kind, percent), "open_documents")
+    members = documents.groupBy("region", "component").agg(F.count("*").alias("members"))
+    rest = members.groupBy("region").agg(F.sum(F.when(F.col("members") <= block_docs, F.col("members"))).alias("rest"))
+    large = F.col("members") > block_docs
+    part = F.when(large, F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / block_docs))).otherwise(F.pmod(F.xxhash64("component"), F.ceil(F.col("rest") / block_docs)))
+    placed = stored(
+        documents.join(members.join(rest, "region"), ["region", "component"])
+        .select("id", "region", "component", F.when(large, F.col("component")).alias("whole"), part.alias("part"))
+        .withColumn("block", F.xxhash64(F.col("whole").isNull(), "whole", "part")),
+        "blocks",
+    )
+    blocks = placed.groupBy("region").agg(F.collect_set(F.struct("block", "whole")).alias("others"))
+    pairs = (
+        placed.join(dense.select("id", "shingles"), "id").join(blocks, "region")
+        .select("id", "region", "component", "shingles", "block", "whole", F.explode("others").alias("other"))
+        .where("whole IS NULL OR other.whole IS NULL OR whole != other.whole")
+        .select("id", "region", "component", "shingles", "block", F.least("block", "other.block").alias("low"), F.greatest("block", "other.block").alias("high"))
+    )
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("block", "ascending"), ("id", "ascending")])
+        low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+        split = int((rows["block"].to_numpy() == low).sum()) if low != high else 0
+        components = _plain(rows["component"]).dictionary_encode().indices.to_numpy()
+        return _link_table(_plain(rows["id"]), joining_links(_sets(_plain(rows["shingles"])), components, split, percent))
+
+    return pairs.groupBy("region", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
+def _dense_links(dense: DataFrame, kind: str, percent: int) -> DataFrame:
+    """Links that connect all similar documents of regions too large for one comparison."""
+    near = stored(_neighbour_links(dense, kind, percent).where("a != b"), "neighbour_links")
+    joined = dense.join(connected_components(near), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return near.union(_joining_links(stored(joined, "dense_sets"), kind, percent))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose shingle sets are at least ``percent`` / 100 similar (Jaccard).
 
@@ -192,7 +317,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     )
 
     def compare_region(rows: pa.Table) -> pa.Table:
-        return _link_table(_plain(rows["id"]), _plain(rows["shingles"]), percent)
+        return _link_table(_plain(rows["id"]), spanning_links(_sets(_plain(rows["shingles"])), percent))
 
     small = compared.where(F.col("n_docs") <= REGION_DOCS).select("id", "region", "shingles")
     links = small.groupBy("region").applyInArrow(compare_region, f"a {kind}, b {kind}")
@@ -208,4 +333,4 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     return sketches.join(groups, own_set, "left").select("id", "n_shingles", known.alias("component_id"))
 
 
-__all__ = ["near_duplicates", "shingle_sets", "signature", "order_keys", "spanning_links"]
+__all__ = ["near_duplicates", "shingle_sets", "signature", "order_keys", "spanning_links", "joining_links", "prefix_lengths"]

@@ -78,6 +78,29 @@ def test_dense_regions_are_compared_by_neighbours(spark, monkeypatch):
     assert {(r.id, r.component_id) for r in near_duplicates(frame(spark), 3, 85).collect()} == whole
 
 
+def test_single_links_in_a_dense_region_are_found(spark, monkeypatch):
+    """Made-up texts about 75 % alike, some with one partner that is more than 85 % alike."""
+    from admitlens.llm import near_duplicates as module
+
+    rng = random.Random(8)
+    base, rows = [f"w{k}" for k in range(200)], []
+    for i in range(400):
+        text = list(base)
+        for k in rng.sample(range(0, 200, 4), 5):
+            text[k] = f"own{i}"
+        rows.append((i, " ".join(text)))
+        if i % 10 == 0:
+            for k in rng.sample(range(2, 200, 4), 4):
+                text[k] = "other"
+            rows.append((1000 + i, " ".join(text)))
+    sets = {i: {tuple(t.split()[k : k + 3]) for k in range(198)} for i, t in rows}
+    links = {(i, j) for i in sets for j in sets if i < j and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    assert links == {(i, 1000 + i) for i in range(0, 400, 10)}
+    monkeypatch.setattr(module, "REGION_DOCS", 16)
+    got = {(r.component_id, r.id) for r in near_duplicates(frame(spark, rows), 3, 85).collect() if r.id != r.component_id}
+    assert got == links
+
+
 def test_repeated_spans_equal_brute_force(spark):
     rows = [(i, (t or "").encode()) for i, t in odd_texts()]
     first = {}
