@@ -9,7 +9,9 @@ task ever sees the whole corpus:
    windows have equal anchors.  Only anchors leave a pack.
 2. Anchors met in two documents or more are reported back to their packs.
 3. Packs send the text around such anchors, each distinct piece once, to the
-   anchor's bucket.
+   anchor's bucket.  Where that could be more than ``SLICE_BYTES`` of text for one
+   anchor, its windows are sent one by one instead, each distinct hash once, to
+   the hash's bucket.
 4. A bucket puts its pieces in suffix order and extends intervals of the
    Burrows-Wheeler transform backwards, breadth first: common prefixes appear
    by increasing length, and the search stops at ``length``.  The intervals
@@ -36,6 +38,7 @@ ANCHOR_BYTES = 24
 PACK_BYTES = 4_000_000
 BUCKET_BYTES = 5_000_000
 SLICE_BYTES = 250_000
+LIGHT_BYTES = 200
 BLOCK = 32_768
 _LOW = np.uint64(0xFFFFFFFF)
 _NO_ID = np.iinfo(np.int64).max
@@ -118,6 +121,28 @@ class Pack:
         lasts = np.append(self.firsts[1:], len(self.order)) - 1
         return self.ids[self.docs[self.order[self.firsts]]] != self.ids[self.docs[self.order[lasts]]]
 
+    def volumes(self) -> np.ndarray:
+        """Bytes of text around each anchor."""
+        return np.add.reduceat((self.ends - self.starts)[self.order], self.firsts) if len(self.order) else self.firsts
+
+    def windows(self, frequent: np.ndarray, buckets: int) -> None:
+        """Group the windows of frequent anchors by content, ordered by bucket."""
+        runs = np.sort(self.order[np.repeat(frequent, np.diff(np.append(self.firsts, len(self.order))))])
+        at = ranges(self.starts[runs], self.ends[runs] - self.starts[runs] - self.length + 1)
+        found = np.zeros(len(at), dtype=np.uint64)
+        for step in [*range(0, self.length - self.width, self.width), self.length - self.width]:
+            found = ta.mix(found + self.hashes[at + step])
+        order = np.argsort(found, kind="stable")
+        found, self.window_at = found[order], at[order]
+        self.window_firsts = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+        self.window_counts = np.diff(np.append(self.window_firsts, len(found)))
+        self.window_keys = found[self.window_firsts]
+        cuts = np.searchsorted(((self.window_keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+        self.window_slices = [(int(k), int(cuts[k]), int(cuts[k + 1])) for k in np.flatnonzero(np.diff(cuts))]
+
+    def ids_at(self, positions: np.ndarray) -> np.ndarray:
+        return self.ids[np.searchsorted(self.offsets, positions, side="right") - 1]
+
     def pieces(self, shared: np.ndarray) -> None:
         """Group the texts around shared anchors by content, ordered by bucket."""
         sizes = np.diff(np.append(self.firsts, len(self.order)))
@@ -137,26 +162,57 @@ class Pack:
         self.piece_keys = keys[self.piece_firsts]
 
 
-def _shared_flags(pack: Pack, replies: pa.Table) -> np.ndarray:
-    shared = np.zeros(len(pack.anchors), dtype=bool)
+def _flags(pack: Pack, replies: pa.Table, name: str) -> np.ndarray:
+    flags = np.zeros(len(pack.anchors), dtype=bool)
     slices = {bucket: (a, b) for bucket, a, b in pack.bucket_slices(pack.anchors)}
-    for bucket, bits in zip(replies["bucket"].to_pylist(), replies["shared"].to_pylist(), strict=True):
+    for bucket, bits in zip(replies["bucket"].to_pylist(), replies[name].to_pylist(), strict=True):
         a, b = slices[bucket]
-        shared[a:b] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=b - a).astype(bool)
-    return shared
+        if bits:
+            flags[a:b] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=b - a).astype(bool)
+    return flags
+
+
+def _group(pack: Pack, replies: pa.Table, buckets: int) -> None:
+    frequent = _flags(pack, replies, "frequent")
+    pack.pieces(_flags(pack, replies, "shared") & ~frequent)
+    pack.windows(frequent, buckets)
 
 
 def _shared_anchors(rows: pa.Table) -> pa.Table:
-    """Of one bucket: per pack, which of its anchors occur in two documents or more."""
+    """Of one bucket: per pack, which of its anchors occur in two documents or more, and which of these with much text."""
     lists = [np.frombuffer(x, dtype=np.uint32) for x in rows["anchors"].to_pylist()]
     twice = [np.unpackbits(np.frombuffer(x, dtype=np.uint8), count=len(y)).astype(bool) for x, y in zip(rows["repeated"].to_pylist(), lists, strict=True)]
     everything = np.sort(np.concatenate([*lists, *(x[y] for x, y in zip(lists, twice, strict=True))]))
     common = np.unique(everything[1:][everything[1:] == everything[:-1]])
-    bits = []
-    for anchors in lists:
-        at = np.minimum(np.searchsorted(common, anchors), max(len(common) - 1, 0))
-        bits.append(np.packbits(common[at] == anchors if len(common) else np.zeros(len(anchors), dtype=bool)).tobytes())
-    return pa.table({"pack": rows["pack"], "bucket": rows["bucket"], "shared": pa.array(bits, pa.binary())})
+    # An anchor without a stated volume has less than LIGHT_BYTES in its pack.
+    volume, bits, frequent = np.zeros(len(common), dtype=np.int64), [], []
+    places = [np.minimum(np.searchsorted(common, anchors), max(len(common) - 1, 0)) for anchors in lists]
+    held = [common[at] == anchors if len(common) else np.zeros(len(anchors), dtype=bool) for at, anchors in zip(places, lists, strict=True)]
+    for at, own, heavy, sizes in zip(places, held, rows["heavy"].to_pylist(), rows["volumes"].to_pylist(), strict=True):
+        size = np.full(len(at), LIGHT_BYTES, dtype=np.int64)
+        size[np.frombuffer(heavy, dtype=np.int32)] = np.frombuffer(sizes, dtype=np.int32)
+        volume[at[own]] += size[own]
+    much = volume > SLICE_BYTES
+    for at, own in zip(places, held, strict=True):
+        bits.append(np.packbits(own).tobytes())
+        frequent.append(np.packbits(own & much[at]).tobytes() if much.any() else None)
+    return pa.table({"pack": rows["pack"], "bucket": rows["bucket"], "shared": pa.array(bits, pa.binary()), "frequent": pa.array(frequent, pa.binary())})
+
+
+def _window_owners(rows: pa.Table) -> pa.Table:
+    """Of one bucket: the smallest document of every window sent by itself, reported where a later document holds it."""
+    keys, firsts, lasts = ([np.frombuffer(x, dtype=kind) for x in rows[name].to_pylist()] for name, kind in (("windows", np.uint64), ("firsts", np.int64), ("lasts", np.int64)))
+    known, place = np.unique(np.concatenate(keys), return_inverse=True)
+    lowest = np.full(len(known), _NO_ID)
+    np.minimum.at(lowest, place, np.concatenate(firsts))
+    entries, owners, at = [], [], 0
+    for last in lasts:
+        own = lowest[place[at : at + len(last)]]
+        at += len(last)
+        later = np.flatnonzero(own < last)
+        entries.append(later.astype(np.int32).tobytes())
+        owners.append(own[later].tobytes())
+    return pa.table({"pack": rows["pack"], "bucket": rows["bucket"], "windows": pa.array(entries, pa.binary()), "owners": pa.array(owners, pa.binary())})
 
 
 def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
@@ -307,21 +363,24 @@ def remove_repeated_spans(documents: DataFrame, length: int = 50, whole_characte
 
     def anchors(rows: pa.Table) -> pa.Table:
         pack = Pack(rows, length, buckets)
-        repeated, slices = pack.repeated(), pack.bucket_slices(pack.anchors)
+        repeated, slices, volumes = pack.repeated(), pack.bucket_slices(pack.anchors), pack.volumes()
+        heavy = [np.flatnonzero(volumes[a:b] >= LIGHT_BYTES) for _, a, b in slices]
         return pa.table({
             "bucket": pa.array([s[0] for s in slices], pa.int64()),
             "pack": pa.array([rows["pack"][0].as_py()] * len(slices), pa.int64()),
             "anchors": pa.array([(pack.anchors[a:b] & _LOW).astype(np.uint32).tobytes() for _, a, b in slices], pa.binary()),
             "repeated": pa.array([np.packbits(repeated[a:b]).tobytes() for _, a, b in slices], pa.binary()),
+            "heavy": pa.array([at.astype(np.int32).tobytes() for at in heavy], pa.binary()),
+            "volumes": pa.array([volumes[a:b][at].astype(np.int32).tobytes() for at, (_, a, b) in zip(heavy, slices, strict=True)], pa.binary()),
         })
 
     def pieces(rows: pa.Table, replies: pa.Table) -> pa.Table:
         pack = Pack(rows, length, buckets)
-        pack.pieces(_shared_flags(pack, replies))
+        _group(pack, replies, buckets)
         run = pack.piece_runs[pack.piece_firsts]
         last = pack.piece_runs[pack.piece_firsts + pack.piece_counts - 1]
         sizes = pack.ends[run] - pack.starts[run]
-        columns: dict[str, list] = {k: [] for k in ("bucket", "pack", "anchors", "sizes", "firsts", "lasts", "bytes")}
+        columns: dict[str, list] = {k: [] for k in ("bucket", "pack", "anchors", "sizes", "firsts", "lasts", "bytes", "windows")}
         for bucket, a, b in pack.bucket_slices(pack.piece_keys):
             columns["bucket"].append(bucket)
             columns["pack"].append(rows["pack"][0].as_py())
@@ -330,11 +389,21 @@ def remove_repeated_spans(documents: DataFrame, length: int = 50, whole_characte
             columns["firsts"].append(pack.ids[pack.docs[run[a:b]]].tobytes())
             columns["lasts"].append(pack.ids[pack.docs[last[a:b]]].tobytes())
             columns["bytes"].append(pack.data[ranges(pack.starts[run[a:b]], sizes[a:b])].tobytes())
+            columns["windows"].append(None)
+        for bucket, a, b in pack.window_slices:
+            first = pack.window_firsts[a:b]
+            columns["bucket"].append(bucket)
+            columns["pack"].append(rows["pack"][0].as_py())
+            columns["windows"].append(pack.window_keys[a:b].tobytes())
+            columns["firsts"].append(pack.ids_at(pack.window_at[first]).tobytes())
+            columns["lasts"].append(pack.ids_at(pack.window_at[first + pack.window_counts[a:b] - 1]).tobytes())
+            for name in ("anchors", "sizes", "bytes"):
+                columns[name].append(None)
         return pa.table({k: pa.array(v, pa.int64() if k in ("bucket", "pack") else pa.binary()) for k, v in columns.items()})
 
     def cut(rows: pa.Table, replies: pa.Table) -> pa.Table:
         pack = Pack(rows, length, buckets)
-        pack.pieces(_shared_flags(pack, replies.filter(pc.is_valid(replies["shared"]))))
+        _group(pack, replies.filter(pc.is_valid(replies["shared"])), buckets)
         change = np.zeros(len(pack.data) + 1, dtype=np.int32)
         slices = {bucket: a for bucket, a, _ in pack.bucket_slices(pack.piece_keys)}
         for reply in replies.filter(pc.is_valid(replies["entries"])).to_pylist():
@@ -345,6 +414,14 @@ def remove_repeated_spans(documents: DataFrame, length: int = 50, whole_characte
             later = pack.ids[pack.docs[run]] > np.repeat(np.frombuffer(reply["owners"], dtype=np.int64), counts)
             np.add.at(change, (pack.starts[run] + np.repeat(low, counts))[later], 1)
             np.add.at(change, (pack.starts[run] + np.repeat(high, counts))[later] + length, -1)
+        begins_at = {bucket: a for bucket, a, _ in pack.window_slices}
+        for reply in replies.filter(pc.is_valid(replies["windows"])).to_pylist():
+            window = np.frombuffer(reply["windows"], dtype=np.int32) + begins_at[reply["bucket"]]
+            counts = pack.window_counts[window]
+            at = pack.window_at[ranges(pack.window_firsts[window], counts)]
+            at = at[pack.ids_at(at) > np.repeat(np.frombuffer(reply["owners"], dtype=np.int64), counts)]
+            np.add.at(change, at, 1)
+            np.add.at(change, at + length, -1)
         gone = np.cumsum(change[:-1]) > 0
         if whole_characters and len(gone):
             heads = np.flatnonzero((pack.data & 0xC0) != 0x80)
@@ -363,13 +440,20 @@ def remove_repeated_spans(documents: DataFrame, length: int = 50, whole_characte
             "n_removed": np.diff(before[pack.offsets]), "n_spans": np.diff(spans[pack.offsets]), "remaining": remaining.cast(pa.binary()),
         })
 
-    anchor_lists = texts.applyInArrow(anchors, "bucket long, pack long, anchors binary, repeated binary")
-    shared = anchor_lists.groupBy("bucket").applyInArrow(_shared_anchors, "pack long, bucket long, shared binary")
+    anchor_lists = texts.applyInArrow(anchors, "bucket long, pack long, anchors binary, repeated binary, heavy binary, volumes binary")
+    shared = anchor_lists.groupBy("bucket").applyInArrow(_shared_anchors, "pack long, bucket long, shared binary, frequent binary")
     piece_lists = texts.cogroup(shared.groupBy("pack")).applyInArrow(
-        pieces, "bucket long, pack long, anchors binary, sizes binary, firsts binary, lasts binary, bytes binary"
+        pieces, "bucket long, pack long, anchors binary, sizes binary, firsts binary, lasts binary, bytes binary, windows binary"
     )
+
+    def bucket_owners(rows: pa.Table) -> pa.Table:
+        single = pc.is_valid(rows["windows"])
+        found = [answer(part) for part, answer in ((rows.filter(pc.invert(single)), lambda part: _piece_owners(part, length)), (rows.filter(single), _window_owners)) if part.num_rows]
+        whole = pa.concat_tables(found, promote_options="default")
+        return pa.table({k: whole[k] if k in whole.column_names else pa.nulls(whole.num_rows, pa.binary()) for k in ("pack", "bucket", "entries", "lows", "highs", "owners", "windows")})
+
     owners = piece_lists.groupBy("bucket").applyInArrow(
-        lambda rows: _piece_owners(rows, length), "pack long, bucket long, entries binary, lows binary, highs binary, owners binary"
+        bucket_owners, "pack long, bucket long, entries binary, lows binary, highs binary, owners binary, windows binary"
     )
     replies = shared.unionByName(owners, allowMissingColumns=True)
     result = texts.cogroup(replies.groupBy("pack")).applyInArrow(

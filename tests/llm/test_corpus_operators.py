@@ -122,6 +122,25 @@ def test_repeated_spans_equal_brute_force(spark):
     assert remove_repeated_spans(frame(spark, [])).count() == 0
 
 
+def test_a_frequent_phrase_is_spread_over_buckets(spark, monkeypatch):
+    """Made-up texts that share a phrase of 40 bytes, with other text around it each time; the last ten are copies."""
+    from admitlens.llm import repeated_spans as module
+
+    rng, whole = random.Random(6), module._piece_owners
+
+    def bounded(rows, length):
+        sent = sum(len(x) for x in rows["bytes"].to_pylist())
+        if sent > 300_000:
+            raise ValueError(f"{sent} bytes in one bucket")
+        return whole(rows, length)
+
+    monkeypatch.setattr(module, "_piece_owners", bounded)
+    texts = [f"{rng.getrandbits(160):040x} all rights reserved by their owners 2020 {rng.getrandbits(160):040x}" for _ in range(8000)]
+    rows = list(enumerate(texts + texts[:10]))
+    got = {r.id: (r.n_removed, r.n_spans) for r in remove_repeated_spans(frame(spark, rows)).collect()}
+    assert got == {i: (len(t), 1) if i >= 8000 else (0, 0) for i, t in rows}
+
+
 def test_pieces_and_counts_equal_the_tokenizer(spark):
     model = queries.piece_model_file()
     reference = sentencepiece.SentencePieceProcessor(model_proto=model)
