@@ -153,6 +153,11 @@ class Pack:
         content = (ends - starts).astype(np.uint64)
         for step in [*range(0, self.length - self.width, self.width), self.length - self.width]:
             content = ta.mix(content + self.hashes[starts + step]) + self.hashes[ends - self.width - step]
+        longer, step = np.flatnonzero(ends - starts > 2 * self.length), self.length
+        while len(longer):  # the middle of pieces longer than both ends together
+            content[longer] = ta.mix(content[longer] + self.hashes[starts[longer] + step])
+            step += self.width
+            longer = longer[ends[longer] - starts[longer] > step + self.length]
         keys = anchor_of[runs]
         order = np.lexsort((content, keys))
         keys, content, self.piece_runs = keys[order], content[order], runs[order]

@@ -141,6 +141,17 @@ def test_a_frequent_phrase_is_spread_over_buckets(spark, monkeypatch):
     assert got == {i: (len(t), 1) if i >= 8000 else (0, 0) for i, t in rows}
 
 
+def test_lists_that_differ_in_the_middle_are_told_apart(spark):
+    """Made-up lists of one phrase, which is the anchor of every window, with a single other byte in the middle."""
+    from admitlens.llm.repeated_spans import run_hashes
+
+    rng = random.Random(9)
+    phrase = min(("".join(rng.choices("abcdefgh", k=24)) for _ in range(20_000)), key=lambda x: run_hashes(np.frombuffer(x.encode(), np.uint8), 24)[0])
+    rows = [(i, f"{phrase}0" * 3 + phrase + mark + f"{phrase}0" * 3) for i, mark in enumerate("ABCDEFGHIJKLMNOPQRSTUVWXYZ")]
+    got = {r.id: bytes(r.remaining).decode() for r in remove_repeated_spans(frame(spark, rows)).collect()}
+    assert got == {i: text[99] if i else text for i, text in rows}
+
+
 def test_pieces_and_counts_equal_the_tokenizer(spark):
     model = queries.piece_model_file()
     reference = sentencepiece.SentencePieceProcessor(model_proto=model)
