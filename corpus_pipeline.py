@@ -7,7 +7,7 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from admitlens.llm.near_duplicates import near_duplicates
@@ -47,11 +47,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_to_source_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take every document as often as the source mix asks for: not at all, once, or repeated."""
-    mixed = mix_sources(docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size")))
-    copies = mixed.where("copies > 0").groupBy("id").agg(F.max("copies").cast("int").alias("copies"))
-    taken = copies.select(F.col("id").alias("doc_id"), F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc_id")
-    return docs.join(taken, "doc_id").select(docs.columns)
+    """Take every document as often as the source mix asks for: not at all, once, or repeated.
+
+    Rows alike in id, source and size are dealt the copies of such rows one by one,
+    so a row without an id, or with another row's, is taken by its own number.
+    """
+    size = word_count(F.col("text"))
+    mixed = mix_sources(docs.select(F.col("doc_id").alias("id"), "source", size.alias("size")))
+    copies = mixed.groupBy(F.xxhash64("id", "source", "size").alias("key")).agg(F.sort_array(F.collect_list("copies")).alias("copies"))
+    rows = docs.select(F.xxhash64("doc_id", "source", size).alias("key"), F.struct(*docs.columns).alias("row"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row.text")))
+    dealt = rows.join(copies, "key").withColumn("place", place)
+    times = F.element_at("copies", F.col("place")).cast("int")
+    taken = dealt.select("row", F.explode(F.array_repeat(F.lit(1), times)))
+    return taken.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

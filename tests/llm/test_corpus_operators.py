@@ -294,6 +294,17 @@ def test_pipeline_keeps_columns_and_encodes_what_is_left(spark, crowded):
     assert sorted(map(str, encoded.collect())) == sorted(map(str, plain.collect()))
 
 
+def test_mix_takes_rows_without_an_id_and_with_equal_ids_by_their_own_copies(spark):
+    """Made-up documents of two sources: half have no id, the others share ids in pairs."""
+    rows = [(None if i % 2 else i // 4, "ab"[i % 3 == 0], f"{i} " + "word " * (i % 7)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = corpus_pipeline.mix_sources(docs.selectExpr("doc_id AS id", "source", "size(split(trim(text), ' ')) AS size").withColumn("size", F.col("size").cast("long")))
+    want = sorted(str((r.id, r.source, r["size"])) for r in mixed.collect() for _ in range(r.copies))
+    taken = corpus_pipeline.mix_to_source_weights(spark, docs, "").collect()
+    assert sorted(str((r.doc_id, r.source, len(r.text.split()))) for r in taken) == want
+    assert any(r.doc_id is None for r in taken)
+
+
 def test_queries_return_every_row_of_their_tables(spark):
     folder = sf_dir("sf0.001")
     count = spark.read.parquet(os.path.join(folder, "documents.parquet")).count()
