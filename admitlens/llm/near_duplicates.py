@@ -2,16 +2,17 @@
 
 1. Every document becomes its set of word shingles, a MinHash signature and a
    fingerprint of the set.  Documents with equal sets are one representative.
-2. The signature is read in several orders (rotations).  Representatives that
-   share the first ``MIN_DEPTH`` values of an order are candidates; candidates
-   joined over all orders form regions.
+2. The signature is read in several orders (rotations), and each order is sorted.
+   Neighbours whose longest common prefix has at least ``MIN_DEPTH`` values are
+   candidates; candidates joined over all orders form regions.
 3. Within a region of up to ``REGION_DOCS`` documents the full shingle sets are
-   compared.  In a larger region a first pass joins most documents cheaply: they
-   are sorted by their longer labels in ``DEEP_ORDERS`` orders and compared with
-   their neighbours.  Links between the components found so far are then searched
-   exactly: two similar sets share one of their rarest shingles, so only
-   documents that share one with another component are left.  These are
-   compared in full, in pairs of bounded blocks.
+   compared; a long text counts as several documents.  A denser region goes
+   deeper: its documents are sorted by ``DEEP_LABEL`` values in ``DEEP_ORDERS``
+   orders, so that those with the longest common prefixes are compared first.
+   Links between the components found so far are then searched exactly: two
+   similar sets share one of their rarest shingles, so only documents that share
+   one with another component are left.  These are compared in full, in pairs of
+   bounded blocks.
 4. Links confirmed on full sets give the components.
 
 With the defaults a pair at similarity 0.85 misses every order with
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ ORDERS = 25
 DEEP_ORDERS = 8
 DEEP_LABEL = 16
 REGION_DOCS = 2048
+DOC_SHINGLES = 2048
 SAMPLED_DOCS = 4096
 FREQUENT_SHINGLES = 100_000
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, MIN_DEPTH * ORDERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -58,35 +61,76 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def order_keys(values: np.ndarray) -> np.ndarray:
-    """One key per signature order: a hash of the order's first ``MIN_DEPTH`` values."""
-    parts = values.reshape(ORDERS, MIN_DEPTH).astype(np.uint64)
-    keys = np.arange(1, ORDERS + 1, dtype=np.uint64)
-    for k in range(MIN_DEPTH):
-        keys = ta.mix(keys + parts[:, k])
-    return keys.view(np.int64)
+def order_labels(values: np.ndarray, orders: int = ORDERS, step: int = MIN_DEPTH, depth: int = MIN_DEPTH) -> list[bytes]:
+    """The first ``depth`` values of each signature order as sortable bytes; an order begins ``step`` values after the one before."""
+    turned = np.tile(values, 2).astype(">u4").tobytes()
+    return [turned[4 * step * k :][: 4 * depth] for k in range(orders)]
 
 
 def _sketches(documents: DataFrame, shingle_words: int) -> DataFrame:
     def sketch(batches):
         for batch in batches:
-            counts, high, low, keys = [], [], [], []
+            counts, high, low, labels = [], [], [], []
             for shingles in shingle_sets(batch.column(1), shingle_words):
                 counts.append(len(shingles))
                 high.append(int(ta.mix(shingles).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0)
                 low.append(int(ta.mix(shingles ^ np.uint64(0xA5A5A5A5)).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0)
-                keys.append(order_keys(signature(shingles)) if len(shingles) else [])
+                labels.append(order_labels(signature(shingles)) if len(shingles) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "set_high", "set_low", "order_keys"],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()), pa.array(labels, pa.list_(pa.binary()))],
+                names=["id", "n_shingles", "set_high", "set_low", "labels"],
             )
 
     kind = documents.schema["id"].dataType.simpleString()
     return documents.select("id", "text").mapInArrow(
-        sketch, f"id {kind}, n_shingles long, set_high long, set_low long, order_keys array<long>"
+        sketch, f"id {kind}, n_shingles long, set_high long, set_low long, labels array<binary>"
     )
 
 
+def prefix_neighbours(sketches: DataFrame, kind: str) -> DataFrame:
+    """Candidate links (``a``, ``b``) from the sorted signature orders of ``sketches`` (``id``, ``labels``).
+
+    Every task scans one range of an order.  Documents in a row whose labels agree
+    are linked with the first of them.  A row that may go on in the next range is
+    also returned under its label, and the few such rows of all ranges are joined.
+    """
+
+    def scan(batches):
+        last = head = None
+        for batch in (b for b in batches if b.num_rows):
+            labels = pa.table({"order": batch.column(1), "label": batch.column(2)})
+            same = np.append(False, pc.and_(*(pc.equal(c.slice(1), c.slice(0, len(c) - 1)) for c in batch.columns[1:3])).to_numpy(zero_copy_only=False))
+            if last is not None:
+                same[0] = labels.slice(0, 1).to_pylist()[0] == last
+            begins = np.flatnonzero(~same)
+            at = np.cumsum(~same)
+            heads = pa.concat_arrays([pa.array([head], batch.column(0).type), batch.column(0).take(pa.array(begins))])
+            firsts = heads.take(pa.array(at))
+            edge = np.zeros(batch.num_rows, dtype=bool)
+            edge[0] = last is None
+            linked = pa.array(same | edge)
+            shown = pc.if_else(pa.array(edge), batch.column(2), pa.scalar(None, pa.binary()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), firsts, batch.column(1), shown], names=["a", "b", "order", "label"]).filter(linked)
+            last, head = labels.slice(batch.num_rows - 1).to_pylist()[0], firsts[-1].as_py()
+        if last is not None:
+            yield pa.RecordBatch.from_pylist([{"a": head, "b": head, **last}], schema=pa.schema([("a", heads.type), ("b", heads.type), ("order", pa.int32()), ("label", pa.binary())]))
+
+    ranges = sketches.select("id", F.posexplode("labels").alias("order", "label")).repartitionByRange("order", "label", "id")
+    found = stored(
+        ranges.sortWithinPartitions("order", "label", "id").mapInArrow(scan, f"a {kind}, b {kind}, order int, label binary"), "prefix_neighbours"
+    )
+    ends = found.where("label IS NOT NULL")
+    onward = ends.join(ends.groupBy("order", "label").agg(F.min("b").alias("first")), ["order", "label"]).select("b", "first")
+    return found.select("a", "b").union(onward)
+
+
+def _doc_slices(sizes: np.ndarray, docs: int) -> list[tuple[int, int]]:
+    """Runs of consecutive sets that count as about ``docs`` documents each."""
+    part = np.cumsum(np.maximum(1, sizes / DOC_SHINGLES)) // docs
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(sizes)]])
+    return list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+
+
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets joined by similarity of at least ``percent`` / 100.
 
@@ -171,20 +215,15 @@ def _neighbour_links(dense: DataFrame, kind: str, percent: int) -> DataFrame:
 
     def labelled(batches):
         for batch in batches:
-            column = batch.column(2)
-            flat, bounds = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.cumsum([0, *column.value_lengths().to_pylist()])
-            labels = []
-            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                twice = np.tile(signature(flat[a:b]), 2).astype(">u4")
-                labels.append([twice[k * MIN_DEPTH * 3 :][:DEEP_LABEL].tobytes() for k in range(DEEP_ORDERS)])
+            labels = [order_labels(signature(s), DEEP_ORDERS, 3 * MIN_DEPTH, DEEP_LABEL) for s in _sets(batch.column(2))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(labels, pa.list_(pa.binary()))], names=["id", "region", "shingles", "labels"])
 
     def compare(batches):
         kept = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            for at in range(0, rows.num_rows, REGION_DOCS // 2):
-                part = rows.slice(at, REGION_DOCS // 2)
+            for low, high in _doc_slices(batch.column(1).value_lengths().to_numpy(), REGION_DOCS // 2):
+                part = rows.slice(low, high - low)
                 both = pa.concat_tables([kept, part]) if kept is not None else part
                 yield from _link_table(_plain(both["id"]), spanning_links(_sets(_plain(both["shingles"])), percent)).to_batches()
                 kept = part
@@ -199,7 +238,7 @@ def _neighbour_links(dense: DataFrame, kind: str, percent: int) -> DataFrame:
 
 
 def _open_documents(dense: DataFrame, kind: str, percent: int) -> DataFrame:
-    """Documents of large regions that can have a link to another component: ``id``, ``region``, ``component``.
+    """Documents of large regions that can have a link to another component: ``id``, ``region``, ``component``, ``docs``.
 
     Shingles frequent in a sample come last in the common order.  The order decides
     how many documents are left, never whether a link is found.
@@ -220,12 +259,15 @@ def _open_documents(dense: DataFrame, kind: str, percent: int) -> DataFrame:
                 firsts.append(shingles[order[:long]])
                 smaller.append(short)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(firsts, pa.list_(pa.int64())), pa.array(smaller, pa.int32())], names=["id", "region", "component", "firsts", "short"]
+                [*batch.columns[:3], pa.array(firsts, pa.list_(pa.int64())), pa.array(smaller, pa.int32()), batch.column(4)],
+                names=["id", "region", "component", "firsts", "short", "docs"],
             )
 
-    begun = dense.select("id", "region", "component", "shingles").mapInArrow(begin, f"id {kind}, region {kind}, component {kind}, firsts array<long>, short int")
+    begun = dense.select("id", "region", "component", "shingles", "docs").mapInArrow(
+        begin, f"id {kind}, region {kind}, component {kind}, firsts array<long>, short int, docs double"
+    )
     entries = stored(
-        begun.select("id", "region", "component", "short", F.posexplode("firsts").alias("place", "shingle")).withColumn("early", F.col("place") < F.col("short")).drop("place", "short"),
+        begun.select("id", "region", "component", "docs", "short", F.posexplode("firsts").alias("place", "shingle")).withColumn("early", F.col("place") < F.col("short")).drop("place", "short"),
         "rare_shingles",
     )
     early = F.when(F.col("early"), F.col("component"))
@@ -236,7 +278,7 @@ def _open_documents(dense: DataFrame, kind: str, percent: int) -> DataFrame:
     )
     return (
         entries.join(met, ["region", "shingle"]).where("early OR early_low != component OR early_high != component")
-        .select("id", "region", "component").distinct()
+        .select("id", "region", "component", "docs").distinct()
     )
 
 
@@ -247,7 +289,7 @@ def _joining_links(dense: DataFrame, kind: str, percent: int) -> DataFrame:
     """
     block_docs = REGION_DOCS // 2
     documents = stored(_open_documents(dense, kind, percent), "open_documents")
-    members = documents.groupBy("region", "component").agg(F.count("*").alias("members"))
+    members = documents.groupBy("region", "component").agg(F.sum("docs").alias("members"))
     rest = members.groupBy("region").agg(F.sum(F.when(F.col("members") <= block_docs, F.col("members"))).alias("rest"))
     large = F.col("members") > block_docs
     part = F.when(large, F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / block_docs))).otherwise(F.pmod(F.xxhash64("component"), F.ceil(F.col("rest") / block_docs)))
@@ -297,21 +339,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     own_set = ["n_shingles", "set_high", "set_low"]
     sets = sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy(*own_set).agg(F.min("id").alias("representative"))
     distinct = sketches.join(sets.select(F.col("representative").alias("id")), "id", "left_semi")
-    entries = stored(distinct.select("id", F.explode("order_keys").alias("order_key")), "forest")
-    shared = entries.groupBy("order_key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last").drop("last")
-    candidates = entries.join(shared, "order_key").select(F.col("id").alias("a"), "b").where("a != b").distinct()
-    regions = connected_components(candidates).withColumnRenamed("component", "region")
+    regions = connected_components(prefix_neighbours(distinct, kind)).withColumnRenamed("component", "region")
 
     def with_shingles(batches):
         for batch in batches:
-            found = [s.view(np.int64) for s in shingle_sets(batch.column(3), shingle_words)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], names=["id", "region", "n_docs", "shingles"])
+            found = [s.view(np.int64) for s in shingle_sets(batch.column(4), shingle_words)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.list_(pa.int64()))], names=["id", "region", "docs", "n_docs", "shingles"])
 
-    sized = regions.join(regions.groupBy("region").agg(F.count("*").alias("n_docs")), "region")
+    docs = F.greatest(F.lit(1.0), F.col("n_shingles") / DOC_SHINGLES).alias("docs")
+    members = stored(regions.join(sketches.select("id", docs).dropDuplicates(["id"]), "id"), "regions")
+    sized = members.join(members.groupBy("region").agg(F.sum("docs").alias("n_docs")), "region")
     compared = stored(
         # Texts are shuffled at every size: a plan that broadcasts small regions would change with the data.
-        documents.select("id", "text").hint("merge").join(sized, "id").select("id", "region", "n_docs", "text")
-        .mapInArrow(with_shingles, f"id {kind}, region {kind}, n_docs long, shingles array<long>")
+        documents.select("id", "text").hint("merge").join(sized, "id").select("id", "region", "docs", "n_docs", "text")
+        .mapInArrow(with_shingles, f"id {kind}, region {kind}, docs double, n_docs double, shingles array<long>")
         .where(F.size("shingles") > 0),
         "region_sets",
     )
@@ -333,4 +374,4 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     return sketches.join(groups, own_set, "left").select("id", "n_shingles", known.alias("component_id"))
 
 
-__all__ = ["near_duplicates", "shingle_sets", "signature", "order_keys", "spanning_links", "joining_links", "prefix_lengths"]
+__all__ = ["near_duplicates", "shingle_sets", "signature", "order_labels", "prefix_neighbours", "spanning_links", "joining_links", "prefix_lengths"]
