@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlens.llm import near_duplicates, nearest_vectors, piece_transducer, quality_model, repeated_spans, repetition, source_mix, token_counts, url_rules, web_archive
+from admitlens.llm import exact_duplicates, near_duplicates, nearest_vectors, piece_transducer, quality_model, repeated_spans, repetition, source_mix, token_counts, url_rules, web_archive
 from admitlens.sources.tables import read_table
 from admitlens.workspace import fresh_dir
 
@@ -108,3 +108,8 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = table.where(finite).withColumn("vector", F.transform("vector", lambda x: F.floor(64 * x).cast("double")))
     found = nearest_vectors.top_k(whole, whole.where(F.col("id") % 20 == 0), k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts; the largest id of each stays."""
+    return exact_duplicates.exact_duplicates(_documents(spark, data_dir), keep="largest").withColumnRenamed("id", "doc_id")
