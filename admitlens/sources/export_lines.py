@@ -101,29 +101,25 @@ def export_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
     return kept.select(*keep, *[F.get(f, offset + i).alias(name) for i, name in enumerate(ADMISSION_CELLS)])
 
 
-def named_records(lines: DataFrame) -> DataFrame:
-    """Every record of whole export files as the export's 21 text cells, however short it is.
+def named_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every record of whole export files as the export's 21 text cells, however short it is, after the ``keep`` columns.
 
     A file's first header line (by ``line_no``) says where each cell stands; in a
     file without one the cells stand in their usual order.  Missing cells are
     NULL, further ones are ignored.  Empty lines and header lines are no records.
+    The lines are read and split once; the headers are taken from the split lines.
     """
     from admitlens.sources.admissions import ADMISSION_CELLS
 
     f, line = F.col("_fields"), _without_return(F.col("line"))
+    split = _with_fields(lines.where(line != ""), line, ("file_name", "line_no")).withColumn("_header", _is_header(f))
+    split = materialize(split, "export_fields")
     names = F.transform(f, lambda name: F.lower(F.replace(name, F.lit(" "), F.lit("_"))))
     places = F.array(*[F.array_position(names, F.lit(c)) for c in ADMISSION_CELLS])
-    # Only lines that can be headers are split here; the result has one row per file.
-    headers = (
-        _with_fields(lines.where(F.col("line").contains(HEADER_ELIGIBILITY)), line, ("file_name", "line_no"))
-        .where(_is_header(f))
-        .groupBy("file_name")
-        .agg(F.min_by(places, "line_no").alias("_places"))
-    )
-    records = _with_fields(lines.where(line != ""), line, ("file_name",)).where(~_is_header(f))
+    headers = split.where("_header").groupBy("file_name").agg(F.min_by(places, "line_no").alias("_places"))
     usual = F.array(*[F.lit(i).cast("bigint") for i in range(1, len(ADMISSION_CELLS) + 1)])
-    placed = records.join(materialize(headers, "file_headers"), "file_name", "left").select(f, F.coalesce("_places", usual).alias("_places"))
-    return placed.select(*[F.get(f, (F.get("_places", i) - 1).cast("int")).alias(c) for i, c in enumerate(ADMISSION_CELLS)])
+    placed = split.where("NOT _header").join(materialize(headers, "file_headers"), "file_name", "left").withColumn("_places", F.coalesce("_places", usual))
+    return placed.select(*keep, *[F.get(f, (F.get("_places", i) - 1).cast("int")).alias(c) for i, c in enumerate(ADMISSION_CELLS)])
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
