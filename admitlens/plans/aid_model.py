@@ -19,7 +19,9 @@ and is kept.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -47,7 +49,10 @@ from admitlens.workspace import fresh_dir
 
 NUM_TREES = 150
 MAX_DEPTH = 8
-COHORT_MIN_GAIN = 0.05
+# Least gains of a split to choose from, strictest first; judged by small forests on held-out folds.
+SPLIT_GAINS = (0.05, 0.01, 0.0)
+TUNING_FOLDS = 3
+TUNING_TREES = 20
 MODEL_SEED = 42
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.8
@@ -144,7 +149,7 @@ def _max_bins(features: PipelineModel) -> int:
 
 
 def forest(
-    max_bins: int, weight_col: str | None = None, bootstrap: bool = True, min_info_gain: float = 0.0
+    max_bins: int, weight_col: str | None = None, bootstrap: bool = True, min_info_gain: float = 0.0, trees: int = NUM_TREES
 ) -> RandomForestClassifier:
     """The eligibility forest: 150 trees at most 8 deep, seed 42, other settings MLlib's defaults.
 
@@ -154,7 +159,7 @@ def forest(
     forest_ = RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
-        numTrees=NUM_TREES,
+        numTrees=trees,
         maxDepth=MAX_DEPTH,
         seed=MODEL_SEED,
         maxBins=max_bins,
@@ -179,20 +184,48 @@ class AidModel:
         return scored.withColumn("Predicted_Aid", F.when(F.col("prediction") == 1.0, "Yes").otherwise("No"))
 
 
+def least_split_gain(train: DataFrame, max_bins: int) -> float:
+    """The least gain that splits must have, chosen by cross-validation within the training cohorts.
+
+    Most combinations of region, area and risk occur once per answer.  Such twins
+    share a fold, so a forest scores only for what holds beyond them.  The strictest
+    setting within one standard error of the best wins: where the data teach nothing,
+    the forest keeps to the majority instead of memorising single cohorts.
+    """
+    fold = F.pmod(F.xxhash64("Region", "Area_Type", "Emergency_Risk"), F.lit(TUNING_FOLDS))
+    rows = train.withColumn("fold", fold).cache()
+    count = rows.count()
+
+    def hits(setting: tuple[float, int]) -> int:
+        gain, k = setting
+        known, held_out = rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)
+        if known.select("label").distinct().count() < 2:
+            return 0
+        return forest(max_bins, min_info_gain=gain, trees=TUNING_TREES).fit(known).transform(held_out).where("prediction = label").count()
+
+    # The fits are many small jobs, so they run side by side.
+    with ThreadPool(len(SPLIT_GAINS) * TUNING_FOLDS) as pool:
+        found = pool.map(inheritable_thread_target(train.sparkSession)(hits), [(gain, k) for gain in SPLIT_GAINS for k in range(TUNING_FOLDS)])
+    rows.unpersist()
+    totals = [sum(found[k : k + TUNING_FOLDS]) for k in range(0, len(found), TUNING_FOLDS)]
+    best = max(totals)
+    allowed = best - (best * (1 - best / count)) ** 0.5 if count else 0
+    return next(gain for gain, n in zip(SPLIT_GAINS, totals, strict=True) if n >= allowed)
+
+
 def train_cohort_model(cohorts_with_split: DataFrame) -> AidModel:
     """Index labels over all decided cohorts, then fit the forest on the training cohorts.
 
     Bootstrapping goes by row position, so the rows are put in the order of
     their cohort fields first: the same cohorts give the same forest however
-    they were stored.  Most combinations of region, area and risk occur once per
-    answer, so splits must gain at least ``COHORT_MIN_GAIN``; smaller gains only
-    memorise which of the two answers was held out.
+    they were stored.
     """
     inputs = model_inputs(cohorts_with_split)
     features = fit_features(inputs, FEATURE_COLUMNS)
     train = features.transform(inputs.where(F.col("is_train"))).coalesce(TRAINING_PARTITIONS)
     ordered = train.sortWithinPartitions(*COHORT_FIELDS)
-    return AidModel(features, forest(_max_bins(features), min_info_gain=COHORT_MIN_GAIN).fit(ordered))
+    gain = least_split_gain(ordered, _max_bins(features))
+    return AidModel(features, forest(_max_bins(features), min_info_gain=gain).fit(ordered))
 
 
 @dataclass

@@ -190,3 +190,13 @@ def test_model_does_not_depend_on_row_order_and_delivers_its_tables(spark, scrat
     assert len(first) >= 200 and metrics["accuracy"] >= max(truth.count("Yes"), truth.count("No")) / len(truth) - 0.05
     assert spark.read.parquet(f"{scratch}/report/confusion_matrix").agg(F.sum("count")).first()[0] == len(first)
     assert spark.read.parquet(f"{scratch}/report/classification_report").count() == 5
+
+
+def test_cohort_model_learns_from_the_size(spark):
+    """Made-up cohorts: of each pair the larger one has the answer Yes."""
+    rows = [(f"r{i}", area, risk, answer, (60 if answer == "Yes" else 10) + (i * 7 + len(area + risk)) % 30)
+            for i in range(60) for area in ("Rural", "Urban") for risk in ("Low", "High") for answer in ("Yes", "No")]
+    cohorts = spark.createDataFrame(rows, "Region string, Area_Type string, Emergency_Risk string, Aid_Eligible string, Total_Patients bigint")
+    found = m.evaluate_cohort_model(cohorts).predictions.collect()
+    assert len(found) > 50
+    assert sum(r.Aid_Eligible == r.Predicted_Aid for r in found) / len(found) > 0.95
