@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from admitlens.llm import text_arrays as ta
 
 WINDOW_WORDS = 5
+COVER_WORDS = 3
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
@@ -89,7 +90,7 @@ def longest_repeats(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return longest
 
 
-def repetition_rules(documents: DataFrame, max_covered_percent: int = 20, max_repeat_words: int = 50) -> DataFrame:
+def repetition_rules(documents: DataFrame, max_covered_percent: int = 25, max_repeat_words: int = 50) -> DataFrame:
     """Counts and a verdict per document (``id``, ``text``), over whole texts.
 
     Words are runs of characters other than space and tab to carriage return.
@@ -97,7 +98,7 @@ def repetition_rules(documents: DataFrame, max_covered_percent: int = 20, max_re
     ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier line;
     ``n_repeat_words``, words in 5-word windows found twice or more;
     ``base_failed`` (under 10 words, or over 20 % repeated words);
-    ``repeat_coverage``, percent of words in repeats of at least 5 words, and
+    ``repeat_coverage``, percent of words in repeats of at least 3 words, and
     ``longest_repeat`` in words, both from the suffix array; and ``kept``, false
     if the base failed or either exceeds its limit.  A null text has no words.
     """
@@ -139,12 +140,13 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     repeat = counts_per_text(covered(twice, np.full(len(twice), WINDOW_WORDS), len(words)), first)
     # The suffix array is needed only where some window repeats at all.
     coverage, longest = np.zeros(len(n_words)), np.zeros(len(n_words), dtype=np.int64)
-    some = np.flatnonzero(repeat)
+    begins, keys = window_keys(words, first, COVER_WORDS)
+    some = np.unique(np.searchsorted(first, begins[repeated_keys(keys)], side="right") - 1)
     if len(some):
         chosen = np.concatenate([words[first[t] : first[t + 1]] for t in some])
         bounds = np.append(0, np.cumsum(n_words[some]))
         repeats = longest_repeats(chosen, bounds)
-        long_ = np.flatnonzero(repeats >= WINDOW_WORDS)
+        long_ = np.flatnonzero(repeats >= COVER_WORDS)
         coverage[some] = 100 * counts_per_text(covered(long_, repeats[long_], len(chosen)), bounds) / n_words[some]
         longest[some] = np.maximum.reduceat(repeats, bounds[:-1])
     return [n_words, np.diff(chars[first]), counts_per_text(_SYMBOLS[data], offsets), again, repeat, coverage, longest]

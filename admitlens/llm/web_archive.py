@@ -13,17 +13,19 @@ import hashlib
 import json
 import uuid
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from admitlens.llm.tables import stored
+from admitlens.llm.tables import stored, text_bytes
 from admitlens.llm.url_rules import host_key, url_host
 
 BLOCK_CAPTURES = 500
+ARCHIVE_BYTES = 32_000_000
+READ_BYTES = 8_000_000
 LEAST_SHARED_BYTES = 1000
 
 
@@ -70,19 +72,21 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
     Payloads are the html in UTF-8, null as empty.  Of captures with equal
     payloads of at least 1000 bytes the largest id is a response and the others
-    revisit it.  Rows without an id are left out.  The index has a row per block:
-    ``archive``, ``block``, ``key`` and ``id`` of its first capture, and
-    ``captures`` (compressed).  Each attempt of a task writes a file of its own
+    revisit it.  Every row gets a record of its own: rows may share an id or have
+    none, and copies of the largest id, or captures that all lack an id, are all
+    responses.  A file holds about ``ARCHIVE_BYTES`` of payload.  The index has a
+    row per block: ``archive``, ``block``, ``key`` and ``id`` of its first capture,
+    and ``captures`` (compressed).  Each attempt of a task writes a file of its own
     name, and only files of finished tasks are in the index.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    keyed = pages.where("id IS NOT NULL").select(
+    keyed = pages.select(
         capture_key(F.col("url")).alias("key"), "id", "url", "html", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size")
     )
     large = keyed.where(F.col("size") >= LEAST_SHARED_BYTES).select("key", "id", "digest")
-    repeated = large.groupBy("digest").agg(F.max("id").alias("original"), F.min("id").alias("first")).where("first < original").drop("first")
+    repeated = large.groupBy("digest").agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1 AND original IS NOT NULL").drop("n")
     # Revisits are notes that sort right before their capture, so pages are shuffled once, with no join.
-    revisits = large.join(repeated, "digest").where("id < original").select("key", "id", F.col("original").alias("refers_to"))
+    revisits = large.join(repeated, "digest").where("id IS NULL OR id < original").select("key", "id", "digest", F.col("original").alias("refers_to"))
     records = keyed.unionByName(revisits, allowMissingColumns=True)
     files, root = _folder(folder)
     files.create_dir(root, recursive=True)
@@ -106,9 +110,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                     if row["refers_to"] is not None:
                         note = row
                         continue
-                    again = note is not None and (note["key"], note["id"]) == (row["key"], row["id"])
+                    again = note is not None and all(note[c] == row[c] for c in ("key", "id", "digest"))
                     body = b"" if again else (row["html"] or "").encode()
-                    record = warc_record("revisit" if again else "response", row["url"] or "", date, str(row["id"]), row["digest"], body, note["refers_to"] if again else None, row["size"])
+                    name = str(row["id"]) if row["id"] is not None else f"{archive}/{offset}"
+                    record = warc_record("revisit" if again else "response", row["url"] or "", date, name, row["digest"], body, note["refers_to"] if again else None, row["size"])
                     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
                     member = packer.compress(record) + packer.flush()
                     out.write(member)
@@ -120,45 +125,68 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             close_block()
         yield from pa.Table.from_pylist(blocks, schema=pa.schema([("archive", pa.string()), ("block", pa.int64()), ("key", pa.string()), ("id", pa.int64()), ("captures", pa.binary())])).to_batches()
 
-    ordered = records.repartitionByRange("key", "id").sortWithinPartitions("key", "id", F.desc_nulls_last("refers_to"))
+    archives = max(1, -(-text_bytes(pages, "html") // ARCHIVE_BYTES))
+    ordered = records.repartitionByRange(archives, "key", "id", "digest").sortWithinPartitions("key", "id", "digest", F.desc_nulls_last("refers_to"))
     return stored(ordered.mapInArrow(write, "archive string, block long, key string, id long, captures binary"), "capture_index")
 
 
+def _place(key: str, number: int | None) -> tuple[bytes, int, int]:
+    """The sort order of captures: by key, then id, a missing one first."""
+    return key.encode(), number is not None, number or 0
+
+
 def read_captures(lookups: DataFrame, index: DataFrame, folder: str) -> DataFrame:
-    """The archived record of every lookup (``id``, ``url``), read by its byte range.
+    """The archived records of every different lookup (``id``, ``url``), read by their byte ranges.
 
     Returns ``id``, ``record_type``, ``payload_bytes``, ``payload_digest`` (SHA-1
-    in hex), ``refers_to`` and ``payload`` (empty for revisits).  A lookup that was
-    never captured returns no row.  The directory of archives, one row per file,
-    is held by the driver.
+    in hex), ``refers_to`` and ``payload`` (empty for revisits), one row per record.
+    A lookup that was never captured returns no row; one without an id finds the
+    captures of its URL that have none.  The directory of archives, one row per
+    file, is held by the driver; payloads are read in batches of about ``READ_BYTES``.
     """
-    archives = sorted((r["key"].encode(), r["id"], r["archive"]) for r in index.where("block = 0").select("key", "id", "archive").collect())
-    names, firsts = [a[2] for a in archives], [a[:2] for a in archives]
+    archives = sorted((*_place(r["key"], r["id"]), r["archive"]) for r in index.where("block = 0").select("key", "id", "archive").collect())
+    names, firsts = [a[3] for a in archives], [a[:3] for a in archives]
+
+    def possible(starts: list[tuple], place: tuple) -> range:
+        """Where captures of a place can be; several archives or blocks may begin with it."""
+        return range(max(bisect_left(starts, place) - 1, 0), bisect_right(starts, place))
 
     def locate(batches):
         for batch in batches:
-            at = [bisect_right(firsts, (key.encode(), number)) - 1 for number, key in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([names[k] if k >= 0 else None for k in at], pa.string())], names=["id", "key", "archive"])
+            found = [[names[k] for k in possible(firsts, _place(key, number))] for number, key in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.string()))], names=["id", "key", "archives"])
 
-    def read(wanted: pa.Table, blocks: pa.Table) -> pa.Table:
+    def find(wanted: pa.Table, blocks: pa.Table) -> pa.Table:
         found, directory = [], sorted(blocks.to_pylist(), key=lambda b: b["block"])
-        if directory and wanted.num_rows:
-            place, top = _folder(folder)
-            starts, opened, known = [(b["key"].encode(), b["id"]) for b in directory], None, {}
-            with place.open_input_file(f"{top}/{directory[0]['archive']}") as archive:
-                for key, number in sorted(zip((k.encode() for k in wanted["key"].to_pylist()), wanted["id"].to_pylist(), strict=True)):
-                    at = bisect_right(starts, (key, number)) - 1
-                    if at != opened and at >= 0:
-                        opened, known = at, {(k.encode(), n): (offset, size) for k, n, offset, size in json.loads(zlib.decompress(directory[at]["captures"]))}
-                    if (key, number) in known:
-                        offset, size = known[key, number]
-                        found.append({"id": number} | read_record(archive.read_at(size, offset)))
-        return pa.Table.from_pylist(found, schema=pa.schema([("id", pa.int64()), ("record_type", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())]))
-
-    keyed = lookups.where("id IS NOT NULL").select("id", capture_key(F.col("url")).alias("key")).mapInArrow(locate, "id long, key string, archive string")
-    return keyed.where("archive IS NOT NULL").groupBy("archive").cogroup(index.groupBy("archive")).applyInArrow(
-        read, "id long, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
-    )
+        places = {_place(key, number) for key, number in zip(wanted["key"].to_pylist(), wanted["id"].to_pylist(), strict=True)}
+        starts = [_place(b["key"], b["id"]) for b in directory]
+        for at in sorted({k for place in places for k in possible(starts, place)}):
+            captures = json.loads(zlib.decompress(directory[at]["captures"]))
+            found += [{"archive": directory[at]["archive"], "id": n, "at": offset, "size": size} for k, n, offset, size in captures if _place(k, n) in places]
+        return pa.Table.from_pylist(found, schema=pa.schema([("archive", pa.string()), ("id", pa.int64()), ("at", pa.int64()), ("size", pa.int64())]))
+
+    def read(batches):
+        schema = pa.schema([("id", pa.int64()), ("record_type", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
+        place, top = _folder(folder)
+        name, archive, found, held = None, None, [], 0
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            if row["archive"] != name:
+                if archive:
+                    archive.close()
+                name, archive = row["archive"], place.open_input_file(f"{top}/{row['archive']}")
+            found.append({"id": row["id"]} | read_record(archive.read_at(row["size"], row["at"])))
+            held += len(found[-1]["payload"])
+            if held > READ_BYTES or len(found) == 10 * BLOCK_CAPTURES:
+                yield pa.RecordBatch.from_pylist(found, schema=schema)
+                found, held = [], 0
+        if archive:
+            archive.close()
+        yield pa.RecordBatch.from_pylist(found, schema=schema)
+
+    keyed = lookups.select("id", capture_key(F.col("url")).alias("key")).mapInArrow(locate, "id long, key string, archives array<string>")
+    wanted = keyed.select("id", "key", F.explode("archives").alias("archive"))
+    ranges = wanted.groupBy("archive").cogroup(index.groupBy("archive")).applyInArrow(find, "archive string, id long, at long, size long")
+    return ranges.mapInArrow(read, "id long, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary")
 
 
 __all__ = ["write_archives", "read_captures", "capture_key", "warc_record", "read_record"]

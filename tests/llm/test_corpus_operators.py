@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -210,6 +211,21 @@ def test_mix_nears_targets_and_repeats(spark):
     assert mix_sources(table.where("id < 0")).count() == 0
 
 
+def repeated_words(found, size):
+    """Positions of words in windows of ``size`` words that occur twice or more."""
+    places = {}
+    for k in range(len(found) - size + 1):
+        places.setdefault(tuple(found[k : k + size]), []).append(k)
+    return {k + j for at in places.values() if len(at) > 1 for k in at for j in range(size)}
+
+
+def test_coverage_alone_rejects_a_text(spark):
+    """Made-up text: the same three words between ever new ones."""
+    text = " ".join(f"buy it now n{k} m{k}" for k in range(30))
+    row = repetition_rules(frame(spark, [(1, text), (2, None)])).where("id = 1").first()
+    assert (row.base_failed, row.kept, row.repeat_coverage, row.longest_repeat) == (False, False, 60.0, 3)
+
+
 def test_repetition_equals_plain_counting(spark):
     rows = odd_texts() + [(500, "p q r s t u\np q r s t u\nv"), (501, "é # é\r\n\n| a")]
     got = {r.id: r for r in repetition_rules(frame(spark, rows)).collect()}
@@ -218,16 +234,13 @@ def test_repetition_equals_plain_counting(spark):
         for line in filter(WORD.search, (text or "").split("\n")):
             again += line in seen
             seen.add(line)
-        places = {}
-        for k in range(len(found) - 4):
-            places.setdefault(tuple(found[k : k + 5]), []).append(k)
-        covered = {k + j for at in places.values() if len(at) > 1 for k in at for j in range(5)}
+        covered, covered_by_3 = (repeated_words(found, size) for size in (5, 3))
         r = got[i]
         assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(found), sum(map(len, found)), again, len(covered))
         assert r.n_symbols == sum((text or "").count(c) for c in "#*$%&|<>")
         assert r.base_failed == (len(found) < 10 or 100 * len(covered) > 20 * len(found))
         if found:
-            assert math.isclose(r.repeat_coverage, 100 * len(covered) / len(found))
+            assert math.isclose(r.repeat_coverage, 100 * len(covered_by_3) / len(found))
     assert got[500].longest_repeat == 6 and got[8].longest_repeat == 39
 
 
@@ -245,6 +258,18 @@ def test_archives_give_back_every_page(spark, scratch):
     assert read_captures(table.limit(0), write_archives(table.limit(0), folder), folder).count() == 0
 
 
+def test_archives_keep_pages_that_share_or_lack_an_id(spark, scratch):
+    long_ = "é" * 600
+    pages = [(1, "http://a.org", "one"), (1, "http://a.org", "two"), (1, "http://a.org", "two"), (None, "http://a.org", "no id"), (None, None, long_), (1, "http://a.org", long_), (8, "http://z.org", long_)]
+    pages += [(None, "http://n.org", f"{k}" * 1100) for k in (3, 4)] + [(None, "http://n.org", "3" * 1100)]
+    table = spark.createDataFrame(pages, "id long, url string, html string")
+    folder = f"file://{scratch}/archives"
+    found = [(r.id, r.record_type, r.refers_to, r.payload_digest) for r in read_captures(table, write_archives(table, folder), folder).collect()]
+    digest = {h: hashlib.sha1(h.encode()).hexdigest() for _, _, h in pages}
+    again = [(None, "revisit", 8, digest[long_]), (1, "revisit", 8, digest[long_])]
+    assert sorted(found, key=repr) == sorted(again + [(i, "response", None, digest[h]) for i, _, h in pages if h != long_ or i == 8], key=repr)
+
+
 @pytest.mark.parametrize("k", [1, 7, 400])
 def test_top_k_equals_all_products(spark, k):
     rng = np.random.default_rng(4)
