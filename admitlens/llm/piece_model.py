@@ -7,6 +7,8 @@ from math import inf
 
 from sentencepiece import sentencepiece_model_pb2
 
+from admitlens.llm.character_map import CharacterMap
+
 SPACE = "▁"
 KNOWN_PAIRS = 300_000
 #: Runs of space marks stay with the word after them; pieces never continue past a word's end.
@@ -18,7 +20,7 @@ _UNIGRAM, _BPE = 1, 2
 class PieceModel:
     """Pieces, scores and text normalisation of a ``.model`` file's bytes.
 
-    Unigram and BPE models with the identity normaliser are supported.  A BPE
+    Unigram and BPE models are supported, with or without a character map.  A BPE
     segmentation is the one in which no merge would cross a boundary between two
     neighbours, so it can be checked pair by pair.
     """
@@ -26,12 +28,11 @@ class PieceModel:
     def __init__(self, content: bytes):
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(content)
-        if proto.normalizer_spec.precompiled_charsmap:
-            raise ValueError("only models with the identity normaliser are supported")
         if proto.trainer_spec.model_type not in (_UNIGRAM, _BPE):
             raise ValueError("only unigram and BPE models are supported")
         self.merges = proto.trainer_spec.model_type == _BPE
         self.spec = proto.normalizer_spec
+        self.characters = CharacterMap(self.spec.precompiled_charsmap) if self.spec.precompiled_charsmap else None
         self.names = [p.piece for p in proto.pieces]
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type in (_NORMAL, _USER_DEFINED)}
         self.scores = [p.score for p in proto.pieces]
@@ -44,6 +45,8 @@ class PieceModel:
         self._fits: dict[tuple[str, str], bool] = {}
 
     def normalise(self, text: str) -> str:
+        if self.characters:
+            text = self.characters.rewrite(text)
         if self.spec.remove_extra_whitespaces:
             text = " ".join(part for part in text.split(" ") if part)
         if not text:

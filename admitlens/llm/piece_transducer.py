@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding as a weighted finite-state transducer.
 
-The normaliser, the pieces and the byte fallback are compiled into one machine:
-a trie whose arcs read characters and whose final states write a piece and
-return to the start.  Composing it with a text gives a lattice of segmentations;
-its shortest path in the tropical semiring (sums along a path, minimum over
+The normaliser is a transducer that reads the longest run of characters it knows
+and writes the replacement; a second machine reads what it writes.  The pieces and
+the byte fallback are compiled into that machine: a trie whose arcs read characters
+and whose final states write a piece and return to the start.  Composing both with
+a text gives a lattice of segmentations; its shortest path in the tropical semiring (sums along a path, minimum over
 paths) is the encoding.  A piece costs its negative score.  For a BPE vocabulary
 a piece that a merge would join with the one before it costs infinity, which
 leaves exactly one path: the tokenizer's own.
@@ -12,6 +13,7 @@ leaves exactly one path: the tokenizer's own.
 from __future__ import annotations
 
 import gc
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +50,7 @@ class Transducer:
         start, model, fits = self.start, self.model, self.model.fits
         # Per length of prefix: cheapest path (cost, last piece, where that begins, its ids) and the states still reading.
         paths, reading, found, shared = [(0.0, "", 0, b"")], [[(start, 0)]], [], 0
-        for word, following in zip(words, [*words[1:], ""], strict=True):
+        for word, following in zip_longest(words, words[1:], fillvalue=""):
             del paths[shared + 1 :], reading[shared + 1 :]
             done, shared, limit = shared, 0, min(len(word), len(following))
             while shared < limit and word[shared] == following[shared]:
@@ -125,8 +127,8 @@ def encode_texts(documents: DataFrame, model_file: bytes) -> DataFrame:
 def decode_texts(encoded: DataFrame, model_file: bytes) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``, in place of a column so named before.
 
-    The result equals the encoded text, but that a space mark (U+2581) comes back
-    as a space.  Bytes that form no character become U+FFFD.
+    The result equals the encoded text after normalisation, but that a space mark
+    (U+2581) comes back as a space.  Bytes that form no character become U+FFFD.
     """
     encoded = encoded.drop("decoded")
     kinds = {f.name: f.dataType.simpleString() for f in encoded.schema}
