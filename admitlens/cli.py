@@ -23,13 +23,14 @@ from admitlens.jobs import BATCH_JOBS
 from admitlens.plans import aid_model, count_files, dashboard
 from admitlens.sources.count_files import read_count_lines
 from admitlens.sources.export_lines import read_export_files
-from admitlens.streaming import cohort_counts, telemetry
+from admitlens.streaming import cohort_counts, sessions, telemetry
 from admitlens.workspace import fresh_dir
 
 STREAMS = {
     "cohort-counts": cohort_counts.start,
     "sample-ingest": telemetry.start_ingest,
     "live-summary": telemetry.start_live_summary,
+    "host-sessions": sessions.start_sessions,
 }
 
 

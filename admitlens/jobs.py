@@ -6,7 +6,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from admitlens.plans import aid_model, cleaning, cohorts, count_files, dashboard, heatmaps, host_usage, occupancy, telemetry
+from admitlens.plans import (
+    aid_factors,
+    aid_model,
+    chart_series,
+    cleaning,
+    cohorts,
+    count_files,
+    dashboard,
+    fleet_load,
+    forecast,
+    heatmaps,
+    host_usage,
+    occupancy,
+    patient_counts,
+    patients,
+    stay_curve,
+    telemetry,
+)
 
 BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "admissions_load_prepare": dashboard.admissions_load_prepare_job,
@@ -28,6 +45,15 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "export_file_dashboard": dashboard.export_file_dashboard_job,
     "count_file_dashboard": aid_model.count_file_dashboard_job,
     "pending_aid_predictions": aid_model.pending_aid_predictions_job,
+    "patients_per_cohort": patients.patients_per_cohort_job,
+    "readmissions_by_hospital": patients.readmissions_by_hospital_job,
+    "patient_count_files": patient_counts.patient_count_files_job,
+    "stay_curve_by_condition": stay_curve.stay_curve_by_condition_job,
+    "aid_decision_factors": aid_factors.aid_decision_factors_job,
+    "admissions_forecast": forecast.admissions_forecast_job,
+    "fleet_load_timeline": fleet_load.fleet_load_timeline_job,
+    "host_load_shifts": fleet_load.host_load_shifts_job,
+    "history_chart_series": chart_series.history_chart_series_job,
     "region_area_matrix": heatmaps.region_area_matrix_job,
     "condition_region_matrix": heatmaps.condition_region_matrix_job,
     "risk_region_matrix": heatmaps.risk_region_matrix_job,
