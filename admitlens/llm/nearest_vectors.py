@@ -1,7 +1,7 @@
 """Exact top-k search by inner product with the threshold algorithm.
 
-Vectors are laid out in blocks of rows and queries in blocks of their own;
-every pair of blocks is one task.  Within a block each dimension has its sorted
+Vectors are laid out in blocks of rows, which are shuffled once; queries, far
+fewer, have blocks of their own, which are sent to every block of vectors.  Within a block each dimension has its sorted
 list.  The lists are read from their ends in step; every vector met is scored in
 full, and a query stops once no unseen vector can reach its k-th score.  The k
 best of all blocks are merged per query.
@@ -57,8 +57,8 @@ def _matrix(binary: bytes, rows: int) -> np.ndarray:
     return np.frombuffer(binary, dtype=np.float64).reshape(rows, -1)
 
 
-def _blocks(vectors: DataFrame, name: str, rows: int, least: int, others: str, other_count: int) -> DataFrame:
-    """One row per block of ``vectors`` and per block of the other side."""
+def _blocks(vectors: DataFrame, name: str, rows: int, least: int) -> DataFrame:
+    """One row per block of ``vectors``."""
     blocks = max(least, -(-vectors.count() // rows))
 
     def pack(group: pa.Table) -> pa.Table:
@@ -71,8 +71,7 @@ def _blocks(vectors: DataFrame, name: str, rows: int, least: int, others: str, o
         })
 
     keyed = vectors.select("id", "vector", F.size("vector").alias("dims"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias(name))
-    packed = keyed.groupBy("dims", name).applyInArrow(pack, f"dims int, {name} long, {name}_ids binary, {name}_matrix binary")
-    return packed.withColumn(others, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)).cast("array<long>")))
+    return keyed.groupBy("dims", name).applyInArrow(pack, f"dims int, {name} long, {name}_ids binary, {name}_matrix binary")
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -88,9 +87,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     usable = "id IS NOT NULL AND size(vector) > 0"
     vectors, queries = vectors.where(usable), queries.where(usable)
     least = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_items, n_queries = max(least, -(-vectors.count() // BLOCK_ROWS)), max(1, -(-queries.count() // QUERY_ROWS))
-    items = _blocks(vectors, "item", BLOCK_ROWS, least, "query", n_queries)
-    asked = _blocks(queries, "query", QUERY_ROWS, 1, "item", n_items)
+    n_items = max(least, -(-vectors.count() // BLOCK_ROWS))
+    items = _blocks(vectors, "item", BLOCK_ROWS, least)
+    every_item = F.explode(F.sequence(F.lit(0), F.lit(n_items - 1)).cast("array<long>"))
+    asked = _blocks(queries, "query", QUERY_ROWS, 1).withColumn("item", every_item)
 
     def search(batches):
         for batch in batches:
@@ -101,7 +101,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 row, column, score = threshold_top_k(_matrix(pair["item_matrix"], len(item_ids)), _matrix(pair["query_matrix"], len(query_ids)), own, k)
                 yield pa.RecordBatch.from_arrays([pa.array(query_ids[row]), pa.array(item_ids[column]), pa.array(score)], names=["query_id", "id", "score"])
 
-    pairs = items.join(asked, ["dims", "item", "query"]).select("item_ids", "item_matrix", "query_ids", "query_matrix")
+    pairs = items.join(asked, ["dims", "item"]).select("item_ids", "item_matrix", "query_ids", "query_matrix")
     found = pairs.mapInArrow(search, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
