@@ -186,6 +186,8 @@ def read_captures(lookups: DataFrame, index: DataFrame, folder: str) -> DataFram
     keyed = lookups.select("id", capture_key(F.col("url")).alias("key")).mapInArrow(locate, "id long, key string, archives array<string>")
     wanted = keyed.select("id", "key", F.explode("archives").alias("archive"))
     ranges = wanted.groupBy("archive").cogroup(index.groupBy("archive")).applyInArrow(find, "archive string, id long, at long, size long")
+    # The ranges are few bytes but stand for whole payloads, so every archive keeps a task of its own.
+    ranges = ranges.repartition(max(len(names), 1), "archive").sortWithinPartitions("archive", "at")
     return ranges.mapInArrow(read, "id long, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary")
 
 
