@@ -25,13 +25,19 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the classifier finds more likely bad than good."""
+    """Drop documents that the classifier finds more likely bad than good.
+
+    A row without an id stays; rows that share an id go together if one of them is bad.
+    """
     scores = quality_scores(_texts(docs), training_labels(spark, data_dir))
     return docs.join(scores.where("score < 0.5").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Rows with equal ids are one document and stay or go together; a row without an id stays.
+    """
     groups = near_duplicates(_texts(docs), shingle_words=5, percent=80)
     later = groups.where("id != component_id").select(F.col("id").alias("doc_id"))
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
