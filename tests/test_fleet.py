@@ -11,7 +11,7 @@ import pytest
 
 from admitlens.plans import chart_series, fleet_load
 from admitlens.plans.telemetry import metric_series_job
-from tests.conftest import assert_same_rows, duck, sf_dir
+from tests.conftest import duck, sf_dir
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
