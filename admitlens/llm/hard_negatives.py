@@ -7,7 +7,7 @@ block of rows keeps only the best few negatives per slot, these are merged per
 slot, and one pass from the lowest slot upwards answers all windows of an anchor.
 
 Scores are computed twice, first for the positives and then for the negatives.
-Rows lie in blocks of bounded size; the anchors, far fewer, are sent to every block.
+Rows lie in blocks of bounded size; the anchors, far fewer, are shuffled to every block.
 """
 
 from __future__ import annotations
@@ -21,14 +21,22 @@ from pyspark.sql import functions as F
 
 from admitlens.llm.tables import stored
 
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 PRODUCT_CELLS = 1_000_000
+STRIPES = 256
 _BLOCK = "ids binary, labels binary, vectors binary"
 
 
 def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, column) of the ``k`` highest finite scores of every row, ties to the smaller column."""
-    floor = np.partition(scores, -k, axis=1)[:, -k, None] if scores.shape[1] > k else -np.inf
+    """(row, column) of the ``k`` highest finite scores of every row, ties to the smaller column.
+
+    The highest scores of ``k`` stripes of columns are ``k`` scores of the row, so what lies
+    below the least of them is out; only the rest is sorted.
+    """
+    stripes = max(k, min(STRIPES, scores.shape[1] // 4))
+    width = scores.shape[1] // stripes
+    tops = scores[:, : stripes * width].reshape(len(scores), width, stripes).max(axis=1) if width else scores
+    floor = np.partition(tops, -k, axis=1)[:, -k, None] if tops.shape[1] >= k else -np.inf
     row, column = np.nonzero((scores >= floor) & (scores > -np.inf))
     order = np.lexsort((column, -scores[row, column], row))
     row, column = row[order], column[order]
@@ -57,12 +65,16 @@ def _blocks(rows: DataFrame, extra: str, at_least: int) -> tuple[DataFrame, int]
 
 
 def _search(rows: DataFrame, blocks: int, anchors: DataFrame, extra: str, choose: Callable[..., Iterator[tuple]], result: str) -> DataFrame:
-    """Apply ``choose`` to the scores of every block of anchors with every block of ``rows``."""
+    """Apply ``choose`` to the scores of every block of anchors with every block of ``rows``.
+
+    The anchors' copies, one per block, are merged in by a shuffle.  Spark judges them by
+    the size of one copy and would otherwise collect them all on the driver to broadcast them.
+    """
     asked = _blocks(anchors, extra, 1)[0].drop("block").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
     asked = asked.select("dims", "block", *[F.col(c).alias(f"anchor_{c}") for c in asked.columns if c not in ("dims", "block")])
 
     def search(batches):
-        for pair in (p for batch in batches for p in batch.to_pylist()):
+        for pair in (p for batch in batches for at in range(len(batch)) for p in batch.slice(at, 1).to_pylist()):
             ids, own = (np.frombuffer(pair[c], np.int64) for c in ("ids", "anchor_ids"))
             labels, own_labels = (np.frombuffer(pair[c], np.int64) for c in ("labels", "anchor_labels"))
             vectors, own_vectors = (np.frombuffer(pair[c], np.float64).reshape(-1, pair["dims"]) for c in ("vectors", "anchor_vectors"))
@@ -78,7 +90,7 @@ def _search(rows: DataFrame, blocks: int, anchors: DataFrame, extra: str, choose
                         names=["anchor_id", "slot", "id", "score"],
                     )
 
-    return rows.join(asked, ["dims", "block"]).mapInArrow(search, result)
+    return rows.join(asked.hint("merge"), ["dims", "block"]).mapInArrow(search, result)
 
 
 def window_negatives(merged: DataFrame, per_positive: int) -> DataFrame:
@@ -121,8 +133,7 @@ def hard_negatives(
     usable = [F.col("id").isNotNull() & F.col("label").isNotNull() & (F.size("vector") > 0) & finite]
     columns = [F.col("id").cast("long"), F.col("label").cast("long").alias("label"), F.col("vector").cast("array<double>").alias("vector")]
     vectors, anchors = vectors.where(*usable).select(columns), anchors.where(*usable).select(columns)
-    least = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed, blocks = _blocks(vectors, "", least)
+    packed, blocks = _blocks(vectors, "", vectors.sparkSession.sparkContext.defaultParallelism)
     packed = stored(packed, "vector_blocks")
     kind = "anchor_id long, slot int, id long, score double"
 
@@ -131,11 +142,12 @@ def hard_negatives(
 
     def choose_negatives(scores, same, _, limits):
         # A score belongs to the lowest limit that is not below it.
-        slots = (limits[:, :, None] >= scores[:, None, :]).sum(axis=1) - 1
-        lower = np.take_along_axis(limits, np.maximum(slots, 0), axis=1)
-        open_ = ~same & (slots >= 0) & (100 * scores >= least_percent * lower)
-        for slot in range(limits.shape[1]):
-            yield slot, *best_per_row(np.where(open_ & (slots == slot), scores, -np.inf), per_positive)
+        others, percent = np.where(same, -np.inf, scores), 100 * scores
+        for slot, limit in enumerate(limits.T[:, :, None]):
+            inside = (others <= limit) & (percent >= least_percent * limit)
+            if slot + 1 < limits.shape[1]:
+                inside &= others > limits[:, slot + 1, None]
+            yield slot, *best_per_row(np.where(inside, others, -np.inf), per_positive)
 
     def best(found: DataFrame, k: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "id"))

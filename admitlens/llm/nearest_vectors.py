@@ -1,7 +1,7 @@
 """Exact top-k search by inner product with the threshold algorithm.
 
 Vectors are laid out in blocks of rows, which are shuffled once; queries, far
-fewer, have blocks of their own, which are sent to every block of vectors.  Within a block each dimension has its sorted
+fewer, have blocks of their own, which are shuffled to every block of vectors.  Within a block each dimension has its sorted
 list.  The lists are read from their ends in step; every vector met is scored in
 full, and a query stops once no unseen vector can reach its k-th score.  The k
 best of all blocks are merged per query.
@@ -86,7 +86,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """
     usable = "id IS NOT NULL AND size(vector) > 0"
     vectors, queries = vectors.where(usable), queries.where(usable)
-    least = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = vectors.sparkSession.sparkContext.defaultParallelism
     n_items = max(least, -(-vectors.count() // BLOCK_ROWS))
     items = _blocks(vectors, "item", BLOCK_ROWS, least)
     every_item = F.explode(F.sequence(F.lit(0), F.lit(n_items - 1)).cast("array<long>"))
@@ -101,7 +101,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 row, column, score = threshold_top_k(_matrix(pair["item_matrix"], len(item_ids)), _matrix(pair["query_matrix"], len(query_ids)), own, k)
                 yield pa.RecordBatch.from_arrays([pa.array(query_ids[row]), pa.array(item_ids[column]), pa.array(score)], names=["query_id", "id", "score"])
 
-    pairs = items.join(asked, ["dims", "item"]).select("item_ids", "item_matrix", "query_ids", "query_matrix")
+    # Merged in by a shuffle: Spark judges the queries' copies by the size of one and would broadcast them all.
+    pairs = items.join(asked.hint("merge"), ["dims", "item"]).select("item_ids", "item_matrix", "query_ids", "query_matrix")
     found = pairs.mapInArrow(search, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

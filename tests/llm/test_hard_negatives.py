@@ -47,6 +47,14 @@ def test_equals_scoring_every_pair(spark, monkeypatch):
     assert search(spark, rows, anchors, **options) == brute_force(rows, anchors, 3, 2, 95)
 
 
+def test_copies_of_the_anchors_do_not_pass_through_the_driver(spark):
+    table = spark.createDataFrame([(i, i % 3, [float(i % 7), 1.0]) for i in range(60)], SCHEMA).withColumn("label", F.col("label").cast("long"))
+    packed, blocks = module._blocks(table, "", 4)
+    pairs = module._search(packed, blocks, table, "", lambda scores, *_: [(0, *module.best_per_row(scores, 1))], "anchor_id long, slot int, id long, score double")
+    assert {r["anchor_id"] for r in pairs.collect()} == set(range(60))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
     assert search(spark, [], [1]) == []
     assert search(spark, [(1, 1, [1.0]), (2, 2, [1.0])], [1]) == []
