@@ -4,7 +4,8 @@ A line's points are dealt to slots in order, and every slot keeps the point that
 spans the largest triangle with the point kept before and the mean of the next
 slot.  That choice goes from slot to slot, but the area is linear in the point, so
 only corners of a slot's convex hull can win.  Slots are reduced to their corners
-in parallel; what a line's last pass sees is bounded, however long the line is.
+in parallel, some thousand points at a time; what a line's last pass sees is bounded,
+however long the line is.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,6 @@ from admitlens.sources.tables import read_table
 CHART_POINTS = 1000
 BLOCK_SECONDS = 3600
 SMALL_SLOT = 16
-_POINT = "struct<place:long,seq:long,x:double,y:double>"
 
 
 def numbered_points(series: DataFrame, points: int) -> DataFrame:
@@ -46,56 +47,68 @@ def numbered_points(series: DataFrame, points: int) -> DataFrame:
     return placed.select(*line, "seq", "elapsed_s", "value", "place", slot.cast("long").alias("slot"))
 
 
-def corners(points: list[dict]) -> list[dict]:
-    """The corners of the convex hull of ``points`` (``x``, ``y``); few points all stay."""
-    if len(points) <= SMALL_SLOT:
-        return points
-    points = sorted(points, key=lambda p: (p["x"], p["y"], p["place"]))
+def corners(x: np.ndarray, y: np.ndarray) -> list[int]:
+    """Positions of the corners of the convex hull of the points ``x``, ``y``."""
+    order, (x, y) = np.lexsort((y, x)).tolist(), (x.tolist(), y.tolist())
     hull = []
-    for side in (points, points[::-1]):
+    for side in (order, order[::-1]):
         chain = []
         for p in side:
-            while len(chain) > 1 and (chain[-1]["x"] - chain[-2]["x"]) * (p["y"] - chain[-2]["y"]) <= (chain[-1]["y"] - chain[-2]["y"]) * (p["x"] - chain[-2]["x"]):
+            while len(chain) > 1 and (x[chain[-1]] - x[chain[-2]]) * (y[p] - y[chain[-2]]) <= (y[chain[-1]] - y[chain[-2]]) * (x[p] - x[chain[-2]]):
                 chain.pop()
             chain.append(p)
-        hull += chain[:-1]
+        hull += chain
     return hull
 
 
-def thin_line(slots: list[dict]) -> list[dict]:
-    """The point kept of every slot (``points``, ``x`` and ``y`` of their mean), in order."""
-    kept = [slots[0]["points"][0]] if slots else []
-    for slot, following in pairwise(slots[1:] + [None]) if len(slots) > 1 else []:
-        points, last = slot["points"], kept[-1]
-        if following is None or len(points) == 1:
-            kept.append(points[0])
-            continue
-        x, y, place = (np.array([p[c] for p in points]) for c in ("x", "y", "place"))
-        areas = np.abs((last["x"] - following["x"]) * (y - last["y"]) - (last["x"] - x) * (following["y"] - last["y"]))
-        kept.append(points[np.lexsort((place, -areas))[0]])
-    return kept
+def reduced_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The corners of every run of points of one slot; the first also carries the run's ``n``, ``sum_x`` and ``sum_y``.
+
+    A slot may lie in many runs: a corner of all its points is one of its own run.
+    """
+    changes = [pc.not_equal(batch[c][1:], batch[c][:-1]).to_numpy(zero_copy_only=False) for c in ("series_id", "metric", "slot")]
+    starts = np.flatnonzero(np.append(True, np.any(changes, axis=0)))
+    sizes = np.diff(starts, append=len(batch))
+    x, y = (batch[c].to_numpy() for c in ("elapsed_s", "value"))
+    stays = np.ones(len(batch), dtype=bool)
+    for at, size in zip(starts[sizes > SMALL_SLOT].tolist(), sizes[sizes > SMALL_SLOT].tolist()):
+        stays[at : at + size] = False
+        stays[at + np.array(corners(x[at : at + size], y[at : at + size]))] = True
+    rows = np.flatnonzero(stays)
+    sums = np.zeros((3, len(rows)))
+    sums[:, np.searchsorted(rows, starts)] = sizes, np.add.reduceat(x, starts), np.add.reduceat(y, starts)
+    return pa.RecordBatch.from_arrays([*batch.take(pa.array(rows)).columns, *map(pa.array, sums)], names=[*batch.schema.names, "n", "sum_x", "sum_y"])
+
+
+def thin_line(line: pa.Table) -> pa.Table:
+    """The point kept of every slot of one line of :func:`reduced_runs`."""
+    line = line.sort_by([("slot", "ascending"), ("place", "ascending")])
+    starts = np.flatnonzero(np.diff(line["slot"].to_numpy(), prepend=-1))
+    n, sum_x, sum_y = (np.add.reduceat(line[c].to_numpy(), starts) for c in ("n", "sum_x", "sum_y"))
+    mean_x, mean_y, x, y = (v.tolist() for v in (sum_x / n, sum_y / n, line["elapsed_s"].to_numpy(), line["value"].to_numpy()))
+    kept = [0]
+    for following, (at, end) in enumerate(pairwise(starts.tolist()[1:]), 2):
+        last_x, last_y, next_x, next_y = x[kept[-1]], y[kept[-1]], mean_x[following], mean_y[following]
+        best, widest = at, -1.0
+        for p in range(at, end) if end - at > 1 else ():
+            area = abs((last_x - next_x) * (y[p] - last_y) - (last_x - x[p]) * (next_y - last_y))
+            if area > widest:
+                best, widest = p, area
+        kept.append(best)
+    if len(starts) > 1:
+        kept.append(int(starts[-1]))
+    return line.select(["series_id", "seq", "elapsed_s", "metric", "value"]).take(pa.array(kept))
 
 
 def thinned_series(series: DataFrame, points: int = CHART_POINTS) -> DataFrame:
     """Long-form ``series`` (``series_id``, ``seq``, ``elapsed_s``, ``metric``, ``value``) with at most ``points`` points a line."""
-    line = ["series_id", "metric"]
-    point = F.struct("place", "seq", F.col("elapsed_s").alias("x"), F.col("value").alias("y"))
-    slots = numbered_points(series, points).groupBy(*line, "slot").agg(F.avg("elapsed_s").alias("x"), F.avg("value").alias("y"), F.collect_list(point).alias("points"))
+    point = "series_id string, metric string, seq long, elapsed_s double, value double, place long, slot long"
 
     def reduce_slots(batches):
-        for batch in batches:
-            found = pa.array([corners(p) for p in batch.column(5).to_pylist()], batch.column(5).type)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], found], schema=batch.schema)
-
-    def choose(batches):
-        for batch in batches:
-            kept = pa.array([thin_line(s) for s in batch.column(2).to_pylist()], batch.column(2).type.value_type.field("points").type)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], kept], names=[*line, "kept"])
-
-    reduced = slots.mapInArrow(reduce_slots, f"series_id string, metric string, slot long, x double, y double, points array<{_POINT}>")
-    lines = reduced.groupBy(*line).agg(F.array_sort(F.collect_list(F.struct("slot", "x", "y", "points"))).alias("slots"))
-    thinned = lines.mapInArrow(choose, f"series_id string, metric string, kept array<{_POINT}>")
-    return thinned.select("series_id", "metric", F.inline("kept")).select("series_id", "seq", F.col("x").alias("elapsed_s"), "metric", F.col("y").alias("value"))
+        yield from (reduced_runs(batch) for batch in batches if len(batch))
+
+    reduced = numbered_points(series, points).mapInArrow(reduce_slots, f"{point}, n double, sum_x double, sum_y double")
+    return reduced.groupBy("series_id", "metric").applyInArrow(thin_line, "series_id string, seq long, elapsed_s double, metric string, value double")
 
 
 def history_chart_series_job(spark: SparkSession, data_dir: str) -> DataFrame:

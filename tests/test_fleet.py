@@ -83,3 +83,16 @@ def test_charts_equal_thinning_line_by_line(spark, keep):
         expected, got = thinned(points, keep), sorted(found[line])
         # Equal areas may be decided either way, so lines of steady values are compared by length only.
         assert len(got) == len(expected) and (len({p[2] for p in points}) < len(points) / 2 or got == expected)
+
+
+def test_slots_are_never_gathered_whole(spark):
+    """A line of 30,000 points in 10 slots reaches its last pass as a few corners a slot."""
+    rng = np.random.default_rng(4)
+    made_up = [("h", i, float(i), "m", float(v)) for i, v in enumerate(rng.normal(size=30_000))]
+    series = spark.createDataFrame(made_up, "series_id string, seq long, elapsed_s double, metric string, value double")
+    plan = chart_series.thinned_series(series, 12)
+    assert "collect_list" not in plan._jdf.queryExecution().optimizedPlan().toString()
+    runs = [chart_series.reduced_runs(b) for b in chart_series.numbered_points(series, 12).toArrow().to_batches(max_chunksize=5_000)]
+    assert sum(map(len, runs)) < 1_500 and sum(sum(r["n"].to_pylist()) for r in runs) == 30_000
+    found = sorted((r.elapsed_s, r.seq, r.value) for r in plan.collect())
+    assert found == thinned([(r[2], r[1], r[4]) for r in made_up], 12)
