@@ -21,6 +21,7 @@ from admitlens.sources.tables import read_table
 LEAST_PROBABILITY = 0.9
 #: Two people whose possible birth years touch have the same earlier year in one case of three.
 CHANCE_OF_SAME_YEAR = 1 / 3
+SPAN_YEARS = 8
 PATTERN = ("kind", "sex", "blood", "year")
 
 
@@ -31,27 +32,40 @@ def _person() -> Column:
     return F.when(name.isNotNull() & born.isNotNull(), cells)
 
 
+def _record_id(person: str) -> Column:
+    return F.md5(F.to_json(person))
+
+
 def candidate_pairs(records: DataFrame) -> DataFrame:
     """Pairs of records with equal or nearly equal names and touching birth years, with their comparison pattern.
 
     ``kind`` tells equal names (even) from variants (odd) and how common the more
     frequent name is, in powers of two.  A name's records are at most one per sex, blood
-    type and year, so a common name brings no more pairs than that.
+    type and year, so a common name brings no more pairs than that.  The pairs are many
+    more than the records, so they are neither shuffled nor written: what moves is
+    one row per name and span of years, which holds the records of that span.
     """
     names = records.groupBy("name").agg(F.sum("admissions").alias("frequency"))
-    pairs = spelling_variants(names).union(names.select("name", F.col("name").alias("variant")))
-    left = records.join(names, "name").join(pairs, "name").withColumn("near", F.explode(F.sequence(F.col("born") - 1, F.col("born") + 1)))
-    others = records.join(names, "name").select([F.col(c).alias(f"other_{c}") for c in ("name", "record_id", "sex", "blood", "born", "admissions", "frequency")])
-    met = left.join(others, (F.col("variant") == F.col("other_name")) & (F.col("near") == F.col("other_born")))
-    met = met.where("name != other_name OR record_id < other_record_id")
+    span = F.floor(F.col("born") / SPAN_YEARS)
+    cells = F.collect_list(F.struct("born", "sex", "blood", "admissions"))
+    spans = materialize(records.groupBy("name", span.alias("span")).agg(cells.alias("people")).join(names, "name"), "name_spans")
+    others = spans.select([F.col(c).alias(f"other_{c}") for c in spans.columns])
+    variants = materialize(spelling_variants(names), "variants").union(names.select("name", F.col("name").alias("variant")))
+    # People of neighbouring years may lie in neighbouring spans.
+    first, last = (F.floor(c / SPAN_YEARS) for c in (F.array_min("people.born") - 1, F.array_max("people.born") + 1))
+    left = spans.join(variants, "name").withColumn("near", F.explode(F.sequence(first, last)))
+    met = left.join(others, (F.col("variant") == F.col("other_name")) & (F.col("near") == F.col("other_span")))
     common = F.floor(F.log2(F.greatest("frequency", "other_frequency"))).cast("int")
+    kind = (common * 2 + (F.col("name") != F.col("other_name")).cast("int")).alias("kind")
+    met = met.select("name", "other_name", kind, F.explode("people").alias("one"), "other_people")
+    met = met.select("name", "other_name", "kind", "one", F.explode("other_people").alias("two")).where("abs(one.born - two.born) <= 1")
+    met = met.where(
+        (F.col("name") != F.col("other_name")) | (F.struct("one.born", "one.sex", "one.blood") < F.struct("two.born", "two.sex", "two.blood"))
+    )
     return met.select(
-        F.col("record_id").alias("id"), F.col("other_record_id").alias("other"),
-        (common * 2 + (F.col("name") != F.col("other_name")).cast("int")).alias("kind"),
-        agreement(F.col("sex"), F.col("other_sex")).alias("sex"),
-        agreement(F.col("blood"), F.col("other_blood")).alias("blood"),
-        agreement(F.col("born"), F.col("other_born")).alias("year"),
-        (F.col("admissions").cast("double") * F.col("other_admissions")).alias("pairs"),
+        *[F.struct(F.col(name).alias("name"), *[f"{one}.{c}" for c in ("sex", "blood", "born")]).alias(end) for end, name, one in (("left", "name", "one"), ("right", "other_name", "two"))],
+        "kind", *[agreement(F.col(f"one.{c}"), F.col(f"two.{c}")).alias(field) for c, field in (("sex", "sex"), ("blood", "blood"), ("born", "year"))],
+        (F.col("one.admissions").cast("double") * F.col("two.admissions")).alias("pairs"),
     )
 
 
@@ -72,10 +86,9 @@ def patient_register(admissions: DataFrame, least_probability: float = LEAST_PRO
     probability 1.  Rows without a name word or a birth year get no patient.
     """
     rows = admissions.select(F.struct("*").alias("admission"), _person().alias("person"))
-    record_id = F.md5(F.to_json("person"))
-    records = rows.where("person IS NOT NULL").groupBy("person").agg(F.count("*").alias("admissions")).select(record_id.alias("record_id"), "person.*", "admissions")
+    records = rows.where("person IS NOT NULL").groupBy("person").agg(F.count("*").alias("admissions")).select("person.*", "admissions")
     records = materialize(records, "person_records")
-    pairs = materialize(candidate_pairs(records), "record_pairs")
+    pairs = candidate_pairs(records)
     # One row per pattern: at most 2 x 64 kinds of names and 3 x 3 x 2 outcomes.
     counted = pairs.select(*PATTERN, "pairs").unionByName(_pairs_within(records)).groupBy(*PATTERN).agg(F.sum("pairs").alias("pairs")).orderBy(*PATTERN)
     patterns = counted.toPandas()
@@ -83,8 +96,10 @@ def patient_register(admissions: DataFrame, least_probability: float = LEAST_PRO
     patterns["probability"] = fit_matches(patterns, "kind", chances)
     likely = patterns[patterns["probability"] >= least_probability][[*PATTERN, "probability"]]
     scored = admissions.sparkSession.createDataFrame(likely.values.tolist(), ", ".join(f"{c} double" for c in (*PATTERN, "probability")))
-    groups = centred_groups(pairs.join(F.broadcast(scored), list(PATTERN)))
-    found = rows.select("admission", record_id.alias("id")).join(groups, "id", "left")
+    links = pairs.join(F.broadcast(scored), list(PATTERN)).select(_record_id("left").alias("id"), _record_id("right").alias("other"), "probability")
+    # Written, so that the size of the groups is known: few of them are sent to the admissions, not the other way.
+    groups = materialize(centred_groups(links), "groups")
+    found = rows.select("admission", _record_id("person").alias("id")).join(groups, "id", "left")
     certain = F.when(F.col("id").isNotNull(), F.lit(1.0))
     return found.select("admission.*", F.coalesce("centre", "id").alias("patient_id"), F.coalesce("probability", certain).alias("match_probability"))
 

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from admitlens.operators.record_links import AGREES, DIFFERS, UNKNOWN, centred_groups, fit_matches, spelling_variants
-from admitlens.plans.patient_register import linked_patients_per_cohort, patient_register
+from admitlens.plans.patient_register import candidate_pairs, linked_patients_per_cohort, patient_register
 
 SCHEMA = (
     "person int, name string, age string, gender string, blood_type string, date_of_admission string, "
@@ -80,6 +80,25 @@ def test_variants_equal_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_candidates_equal_all_pairs_and_are_not_moved(spark):
+    rng = random.Random(9)
+    people = {(rng.choice(["ana", "anna", "bo"]), rng.choice(["f", "m", None]), rng.choice(["a+", None]), rng.randrange(1940, 1975)) for _ in range(150)}
+
+    def order(p):
+        return p[3], p[1] or "", p[2] or ""
+
+    expected = {
+        (*sorted((a, b), key=lambda p: (p[0], order(p))),) for a, b in combinations(people, 2) if abs(a[3] - b[3]) <= 1 and (a[0] == b[0] or {a[0], b[0]} == {"ana", "anna"})
+    }
+    pairs = candidate_pairs(spark.createDataFrame([(*p, 2) for p in people], "name string, sex string, blood string, born long, admissions long"))
+    found = pairs.collect()
+    assert {(tuple(r["left"]), tuple(r["right"])) for r in found} == expected and len(found) == len(expected)
+    assert all(r["pairs"] == 4 and r["kind"] % 2 == (r["left"]["name"] != r["right"]["name"]) for r in found)
+    # Records move as lists per name and span of years; nothing is shuffled once they are pairs.
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate explode(other_people")]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_groups_equal_one_pass_over_the_records(spark, seed):
     rng = random.Random(seed)
