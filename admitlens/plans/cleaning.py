@@ -73,7 +73,11 @@ def clean_admissions(
     spelt_labels(rows, spelt).select("column_name", "key", "label").where("key != label").write.partitionBy("column_name").parquet(folder)
     labels = admissions.sparkSession.read.schema("key string, label string, column_name string").parquet(folder)
     # Rows are equal after cleaning when they are equal in lower case, so copies go before any label is looked up.
-    rows = rows.withColumns({c: F.lower(c) for c in columns}).distinct().select(*wanted)
+    # Columns that nobody wants only tell rows apart, so a checksum of them moves in their place.
+    rows = rows.withColumns({c: F.lower(c) for c in columns})
+    others = [c for c in rows.columns if c not in wanted]
+    rest = [F.unhex(F.md5(F.to_json(F.struct(*others)))).alias("_others")] if others else []
+    rows = rows.select(*wanted, *rest).distinct().select(*wanted)
     for c in spelt:
         own = labels.where(F.col("column_name") == c).select(F.col("key").alias(c), F.col("label").alias("_label"))
         rows = rows.join(own, c, "left").withColumn(c, F.coalesce("_label", c)).drop("_label")

@@ -111,3 +111,14 @@ def test_dashboards_run_from_files(spark, scratch):
     (counts / "part-0").write_text("".join(r.line + "\n" for r in count_lines), newline="")
     assert main(["files", "cohort-dashboard", str(counts), "--top", "3", "--output", f"{scratch}/ranking"]) == 0
     assert spark.read.parquet(f"{scratch}/ranking").count() == 3
+
+
+def test_unwanted_columns_tell_rows_apart_without_being_moved(spark):
+    """Made-up rows: two differ in the doctor alone, one is exported twice in other letter case."""
+    columns = ("name", "doctor", *cleaning.CATEGORY_COLUMNS)
+    rows = [("Bo Ek", doctor, gender, *["x"] * (len(columns) - 3)) for doctor, gender in (("A", "Male"), ("B", "Male"), ("B", "MALE "))]
+    table = spark.createDataFrame(rows, f"name string, doctor string, {', '.join(f'{c} string' for c in columns[2:])}")
+    found = cleaning.clean_admissions(table, wanted=("name", "gender"))
+    assert [tuple(r) for r in found.collect()] == [("Bo Ek", "Male")] * 2
+    moved = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("doctor" in line for line in moved)
