@@ -12,7 +12,6 @@ leaves exactly one path: the tokenizer's own.
 
 from __future__ import annotations
 
-import gc
 from itertools import zip_longest
 
 import numpy as np
@@ -22,9 +21,9 @@ from pyspark.sql import DataFrame
 
 from admitlens.llm.piece_model import PieceModel
 
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 50_000
 DECODED_ROWS = 500
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 
 
 class Transducer:
@@ -107,19 +106,18 @@ def encode_texts(documents: DataFrame, model_file: bytes) -> DataFrame:
     kind = documents.schema["id"].dataType.simpleString()
 
     def encode(batches):
-        gc.disable()  # words and states form no cycles, and the collector's scans would grow with the known words
         machine = Transducer(model_file)
         for batch in batches:
-            found, texts, at = [], batch.column(1), 0
-            while at < len(texts):
-                chunk, size = [], 0
+            texts, at = batch.column(1), 0
+            while at < len(texts):  # a chunk's ids leave before the next is read, so a batch of long texts takes no more memory
+                begin, chunk, size = at, [], 0
                 while at < len(texts) and size < CHUNK_CHARS:
                     chunk.append(texts[at].as_py() or "")
                     size, at = size + len(chunk[-1]), at + 1
-                found += machine.encode(chunk)
-            bounds = np.append(0, np.cumsum([len(x) // 4 for x in found])).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(found), dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(bounds), values), pa.array(np.diff(bounds).astype(np.int64))], names=["id", "token_ids", "n_tokens"])
+                found = machine.encode(chunk)
+                bounds = np.append(0, np.cumsum([len(x) // 4 for x in found])).astype(np.int32)
+                values = pa.array(np.frombuffer(b"".join(found), dtype=np.int32))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, at - begin), pa.ListArray.from_arrays(pa.array(bounds), values), pa.array(np.diff(bounds).astype(np.int64))], names=["id", "token_ids", "n_tokens"])
 
     return documents.select("id", "text").mapInArrow(encode, f"id {kind}, token_ids array<int>, n_tokens long")
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import math
 import os
 import random
 import re
+from unittest.mock import MagicMock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -164,6 +167,20 @@ def test_pieces_and_counts_equal_the_tokenizer(spark):
     assert {r.id: r.n_tokens for r in token_counts(frame(spark, rows), model).collect()} == {i: len(x) for i, x in want.items()}
 
 
+def test_a_batch_of_long_texts_is_encoded_in_bounded_parts():
+    model, documents = queries.piece_model_file(), MagicMock()
+    documents.select.return_value.mapInArrow.side_effect = lambda encode, kind: encode
+    rng = random.Random(8)
+    texts = [None, *(" ".join(words(rng, 12_000)) for _ in range(24)), ""]  # made up for the test
+    parts = list(encode_texts(documents, model)(iter([pa.record_batch({"id": range(len(texts)), "text": texts})])))
+    assert gc.isenabled()
+    longest = max(len(t or "") for t in texts)
+    assert all(sum(len(texts[i] or "") for i in part["id"].to_pylist()) < 500_000 + longest for part in parts)
+    reference = sentencepiece.SentencePieceProcessor(model_proto=model)
+    got = [(row["id"], row["token_ids"]) for part in parts for row in part.to_pylist()]
+    assert got == [(i, reference.encode(t or "")) for i, t in enumerate(texts)]
+
+
 def test_missing_token_ids_decode_to_an_empty_text(spark):
     encoded = spark.createDataFrame([(1, None), (2, [])], "id long, token_ids array<int>")
     assert [r.decoded for r in decode_texts(encoded, queries.piece_model_file()).collect()] == ["", ""]
