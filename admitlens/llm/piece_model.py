@@ -95,22 +95,23 @@ class PieceModel:
         return found
 
     def fits(self, before: str, piece: str) -> bool:
-        """Whether ``piece`` may follow ``before`` (empty at a word's start).
-
-        Merges next to the boundary are undone, latest first.  While two parts
-        face each other, a merge across the boundary must not have its turn before
-        the merge that took one of them away; of equal merges the left one is first.
-        """
+        """Whether ``piece`` may follow ``before`` (empty at a word's start), remembered for many pairs."""
         if not self.merges:
             return True
         known = self._fits.get((before, piece))
         if known is None:
             if len(self._fits) > KNOWN_PAIRS:
                 self._fits.clear()
-            known = self._fits[before, piece] = self._follows(before, piece)
+            known = self._fits[before, piece] = self.follows(before, piece)
         return known
 
-    def _follows(self, before: str, piece: str) -> bool:
+    def follows(self, before: str, piece: str) -> bool:
+        """Whether merging can leave ``piece`` after ``before`` (empty at a word's start).
+
+        Merges next to the boundary are undone, latest first.  While two parts
+        face each other, a merge across the boundary must not have its turn before
+        the merge that took one of them away; of equal merges the left one is first.
+        """
         right = self.split(piece)
         if right is None:
             return False

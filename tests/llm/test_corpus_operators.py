@@ -17,10 +17,10 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from admitlens.llm import queries
+from admitlens.llm import piece_transducer, queries
 from admitlens.llm.near_duplicates import near_duplicates
 from admitlens.llm.nearest_vectors import top_k
-from admitlens.llm.piece_transducer import decode_texts, encode_texts
+from admitlens.llm.piece_transducer import Transducer, decode_texts, encode_texts
 from admitlens.llm.quality_model import isotonic, quality_scores
 from admitlens.llm.repeated_spans import remove_repeated_spans
 from admitlens.llm.repetition import repetition_rules
@@ -181,6 +181,22 @@ def test_a_batch_of_long_texts_is_encoded_in_bounded_parts():
     assert got == [(i, reference.encode(t or "")) for i, t in enumerate(texts)]
 
 
+def test_words_met_again_are_composed_once(monkeypatch):
+    monkeypatch.setattr(piece_transducer, "KNOWN_WORDS", 3)
+    machine, composed = Transducer(queries.piece_model_file()), []
+    paths = machine.shortest_paths
+    monkeypatch.setattr(machine, "shortest_paths", lambda words: composed.extend(words) or paths(words))
+    for text in ("often one", "often two", "three four", "six seven", "often five"):
+        machine.encode([text])
+    assert composed.count("▁often") == 1
+
+
+def test_words_are_remembered_without_their_punctuation():
+    machine = Transducer(queries.piece_model_file())
+    machine.encode(["house, house. house"])
+    assert set(machine.known) == {"▁house", ",", "."}
+
+
 def test_missing_token_ids_decode_to_an_empty_text(spark):
     encoded = spark.createDataFrame([(1, None), (2, [])], "id long, token_ids array<int>")
     assert [r.decoded for r in decode_texts(encoded, queries.piece_model_file()).collect()] == ["", ""]
